@@ -57,3 +57,35 @@ def invalid_int_dates(df: DataFrame, col: str, lo: int = 19000101, hi: int = 205
     c = F.col(col)
     bad = (c <= 0) | (F.length(c.cast("string")) != 8) | (c > hi) | (c < lo)
     return df.where(F.coalesce(bad, F.lit(False))).select(F.nullif(c, F.lit(0)).alias(col))
+
+
+def text_widths(tables: dict[str, DataFrame], limit: int) -> DataFrame:
+    """Per string column of each table: the longest value in characters and
+    the number of values longer than ``limit``. NULLs are not measured.
+
+    One aggregate pass per table; tables are stacked with ``unionByName``.
+    """
+    parts = []
+    for name, df in tables.items():
+        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        if not cols:
+            continue
+        aggs = []
+        for i, c in enumerate(cols):
+            n = F.char_length(F.col(c))
+            aggs += [F.max(n).alias(f"w{i}"), F.count_if(n > limit).alias(f"o{i}")]
+        row = df.agg(*aggs)
+        pairs = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col(f"w{i}").cast("int").alias("max_length"),
+                F.col(f"o{i}").cast("bigint").alias("over_limit"),
+            )
+            for i, c in enumerate(cols)
+        ]
+        parts.append(row.select(F.inline(F.array(*pairs))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -7,7 +7,19 @@ the source systems' names and types; the cleansed (silver) layer adds
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Landing layer: the six source extracts, typed but uncleansed.
 BRONZE = {
@@ -92,6 +104,24 @@ SOURCE_TABLES = (
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
+# Spark SQL type names used in the declared schemas.
+TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "decimal(18,0)": DecimalType(18, 0),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+}
+
+
+def columns(ddl: str) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs of a declared ``"name type, name type"`` list."""
+    return [tuple(part.split(" ", 1)) for part in ddl.split(", ")]
+
+
 def struct(ddl: str) -> StructType:
-    """Parse a DDL column list into a ``StructType``."""
-    return StructType.fromDDL(ddl)
+    """The ``StructType`` of a declared column list; no session needed."""
+    return StructType([StructField(n, TYPES[t], True) for n, t in columns(ddl)])
