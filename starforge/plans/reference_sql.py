@@ -16,9 +16,7 @@ from pathlib import Path
 HERE = Path(__file__).resolve().parent
 
 
-@cache
-def _read(name: str) -> tuple[tuple[str, ...], str]:
-    text = (HERE / f"{name}.sql").read_text()
+def _split(text: str) -> tuple[tuple[str, ...], str]:
     first, _, rest = text.partition("\n")
     if first.startswith("-- uses:"):
         uses = tuple(u.strip() for u in first[len("-- uses:") :].split(",") if u.strip())
@@ -26,6 +24,11 @@ def _read(name: str) -> tuple[tuple[str, ...], str]:
     return (), text.strip().rstrip(";")
 
 
+@cache
+def _read(name: str) -> tuple[tuple[str, ...], str]:
+    return _split((HERE / f"{name}.sql").read_text())
+
+
 def _order(name: str, seen: list[str]) -> None:
     for dep in _read(name)[0]:
         if dep not in seen:
@@ -40,9 +43,17 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """One self-contained DuckDB statement for query ``name``."""
+    return compose_sql((HERE / f"{name}.sql").read_text())
+
+
+def compose_sql(text: str) -> str:
+    """Inline the named results a SQL text reads (its ``-- uses:`` line)."""
+    uses, body = _split(text)
     deps: list[str] = []
-    _order(name, deps)
-    body = _read(name)[1]
+    for dep in uses:
+        if dep not in deps:
+            _order(dep, deps)
+            deps.append(dep)
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS MATERIALIZED (\n{_read(d)[1]}\n)" for d in deps)
