@@ -7,10 +7,11 @@ large dimensions we instead:
 2. tag each row with its partition id and a within-partition position, and
    checkpoint, so the sampled range bounds and positions are fixed before
    they are used twice;
-3. count rows per partition (one row per partition), turn the counts into
-   offsets with a tiny window, and broadcast them: their size is bounded by
-   the number of partitions, not by the data;
-4. key = offset of the partition + position in the partition + 1.
+3. count rows per partition: one row per partition, so this table is
+   bounded by the partition count, not by the data, and is brought to the
+   driver to turn counts into offsets;
+4. key = offset of the partition + position in the partition + 1, with the
+   offsets inlined as a literal array, so no later use rescans or joins.
 
 The result equals a global ``row_number`` under any partitioning.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_dir
@@ -53,13 +54,13 @@ def surrogate_keys(
         .checkpoint(eager=True)
     )
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part",
-        "_first",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-    )
-    keyed = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    )
-    return keyed.select(name, *df.columns)
+    counts = {r["_part"]: (r["_rows"], r["_first"]) for r in per_part.collect()}
+    shift, offset = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        rows, first = counts.get(part, (0, 0))
+        shift.append(offset - first + 1)
+        offset += rows
+    if not shift:
+        return tagged.select(F.lit(None).cast("bigint").alias(name), *df.columns)
+    adjust = F.element_at(F.array(*[F.lit(v).cast("bigint") for v in shift]), F.col("_part") + 1)
+    return tagged.select((F.col("_pos") + adjust).alias(name), *df.columns)
