@@ -55,17 +55,18 @@ def cumulative_sales(fact: DataFrame, grain: str = "year") -> DataFrame:
     """Per period: total sales, running total, and the expanding mean of the
     periods' truncated mean line amounts (truncated again)."""
     dated = fact.where(F.col("order_date").isNotNull())
-    per_period = dated.groupBy(period_start("order_date", grain).alias("order_year")).agg(
+    key = "order_year" if grain == "year" else "order_month"
+    per_period = dated.groupBy(period_start("order_date", grain).alias(key)).agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         int_div(F.sum("sales_amount"), F.count("sales_amount")).alias("_mean"),
     )
-    upto = Window.orderBy("order_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_period.select(
-        "order_year",
+        key,
         "total_sales",
         F.sum("total_sales").over(upto).cast("bigint").alias("running_total_sales"),
         int_div(F.sum("_mean").over(upto), F.count("_mean").over(upto)).cast("bigint").alias("moving_average_sales"),
-    ).orderBy("order_year")
+    ).orderBy(key)
 
 
 def period_performance(lines: DataFrame, by: str, grain: str, names: dict[str, str]) -> DataFrame:

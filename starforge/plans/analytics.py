@@ -171,6 +171,11 @@ def yearly_cumulative_sales_query(spark, source_dir: str) -> DataFrame:
     return cumulative_sales(Warehouse(spark, source_dir).fact_sales, "year")
 
 
+def monthly_cumulative_sales_query(spark, source_dir: str) -> DataFrame:
+    """Monthly sales with running total and expanding mean, month over month."""
+    return cumulative_sales(Warehouse(spark, source_dir).fact_sales, "month")
+
+
 def product_yearly_performance_query(spark, source_dir: str) -> DataFrame:
     """Each product name's yearly sales against its mean and previous year."""
     w = Warehouse(spark, source_dir)
