@@ -68,6 +68,14 @@ def product_performance(fact: DataFrame, products: DataFrame, grain: str = "year
     return period_performance(lines, "product_name", grain, names)
 
 
+def category_performance(fact: DataFrame, products: DataFrame, grain: str = "year") -> DataFrame:
+    """Each category's period sales against its mean period and previous period;
+    unknown and uncategorised products form the NULL category."""
+    lines = with_product(fact.where(F.col("order_date").isNotNull()), products, ["category"])
+    names = YEARLY_NAMES if grain == "year" else MONTHLY_NAMES
+    return period_performance(lines, "category", grain, names)
+
+
 def part_to_whole(fact: DataFrame, products: DataFrame, by: str = "category") -> DataFrame:
     """Each group's dated sales and its percentage of all dated sales.
 
@@ -131,6 +139,32 @@ def customer_segments(fact: DataFrame, months: int = 12, vip_spend: int = 5000)
     ).orderBy(F.col("total_customers").desc())
 
 
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated order, with how
+    many of them ordered in each later month and that share of the cohort.
+
+    Works on distinct (customer, month) pairs, so a customer with many lines
+    weighs one row per active month; windows run per customer over at most
+    one row per month, and per cohort over aggregated rows.
+    """
+    active = (
+        fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
+        .distinct()
+    )
+    first = F.min("order_month").over(Window.partitionBy("customer_key"))
+    aged = active.withColumn("cohort_month", first).withColumn(
+        "months_since_first", months_between_boundaries("cohort_month", "order_month")
+    )
+    counts = aged.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    out = counts.withColumn("cohort_customers", size)
+    rate = round_half_away(F.col("active_customers").cast("double") / F.col("cohort_customers").cast("double"), 4)
+    return out.withColumn("retention_rate", rate).orderBy("cohort_month", "months_since_first")
+
+
 def approx_monthly_activity(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Monthly exact sales with approximate distinct customers and orders.
 
@@ -188,6 +222,12 @@ def product_monthly_performance_query(spark, source_dir: str) -> DataFrame:
     return product_performance(w.fact_sales, w.dim_products, "month")
 
 
+def category_yearly_performance_query(spark, source_dir: str) -> DataFrame:
+    """Each category's yearly sales against its mean and previous year."""
+    w = Warehouse(spark, source_dir)
+    return category_performance(w.fact_sales, w.dim_products, "year")
+
+
 def category_share_of_sales_query(spark, source_dir: str) -> DataFrame:
     """Each category's dated sales and percentage of the total."""
     w = Warehouse(spark, source_dir)
@@ -209,6 +249,11 @@ def customer_segments_query(spark, source_dir: str) -> DataFrame:
     return customer_segments(Warehouse(spark, source_dir).fact_sales)
 
 
+def customer_cohort_retention_query(spark, source_dir: str) -> DataFrame:
+    """Monthly customer cohorts and their retention over later months."""
+    return customer_cohort_retention(Warehouse(spark, source_dir).fact_sales)
+
+
 def approx_monthly_activity_query(spark, source_dir: str) -> DataFrame:
     """Monthly sales with approximate distinct customers and orders."""
     return approx_monthly_activity(Warehouse(spark, source_dir).fact_sales)

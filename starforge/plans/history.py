@@ -79,6 +79,25 @@ def sales_product_as_of(sales: DataFrame, history: DataFrame) -> DataFrame:
     return conform(matched, SALES_AS_OF)
 
 
+def historical_margin_by_category(matched: DataFrame) -> DataFrame:
+    """Yearly sales, cost and gross margin per category of the product version
+    valid on the order date.
+
+    Cost is quantity x the version's unit cost; lines without a valid version
+    form the NULL category and add no cost. Lines matching several versions
+    count once per version, as the as-of match returns them.
+    """
+    dated = matched.where(F.col("sls_order_dt").isNotNull())
+    line_cost = F.col("sls_quantity").cast("bigint") * F.col("cost").cast("bigint")
+    per = dated.groupBy(F.year("sls_order_dt").alias("order_year"), "category").agg(
+        F.sum("sls_sales").cast("bigint").alias("total_sales"),
+        F.sum(line_cost).alias("total_cost"),
+    )
+    return per.withColumn("gross_margin", F.col("total_sales") - F.col("total_cost")).orderBy(
+        "order_year", F.col("category").asc_nulls_first()
+    )
+
+
 def customer_history_query(spark, source_dir: str) -> DataFrame:
     """Customer attribute history from the landing tables in ``source_dir``."""
     return customer_history(Sources(spark, source_dir).crm_cust_info)
@@ -95,3 +114,8 @@ def sales_product_as_of_query(spark, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     lines = sales_repairs(w.sources.crm_sales_details)
     return sales_product_as_of(lines, product_history(w.products, w.categories))
+
+
+def historical_margin_by_category_query(spark, source_dir: str) -> DataFrame:
+    """Yearly margin per historical category of the lines in ``source_dir``."""
+    return historical_margin_by_category(sales_product_as_of_query(spark, source_dir))
