@@ -89,3 +89,14 @@ def key_violations(df: DataFrame, key: str, count_name: str, flag_nulls: bool =
     else:
         cond = cond & F.col(key).isNotNull()
     return counted.where(cond)
+
+
+def repeated_keys(df: DataFrame, key, name: str = "natural_key", count_name: str = "row_count") -> DataFrame:
+    """Non-NULL key values occurring in two or more rows, with their count."""
+    counted = df.select(key.alias(name) if not isinstance(key, str) else F.col(key).alias(name))
+    return (
+        counted.where(F.col(name).isNotNull())
+        .groupBy(name)
+        .agg(F.count(F.lit(1)).alias(count_name))
+        .where(F.col(count_name) >= 2)
+    )

@@ -11,9 +11,12 @@ from starforge.operators.changes import (
     last_change_per_key,
     split_valid,
 )
-from starforge.plans.silver import sales_repairs
-from starforge.sources.schemas import BRONZE, struct
-from starforge.sources.tables import Sources
+from pyspark.sql import functions as F
+
+from starforge.plans.silver import LOADED_AT, sales_repairs
+from starforge.sources.schemas import BRONZE, SILVER, struct
+from starforge.sources.store import LoadResult, TableStore
+from starforge.sources.tables import Sources, conform
 
 SALES_KEY = ("sls_ord_num", "sls_prd_key")
 SALES_COLUMNS = [f.name for f in struct(BRONZE["crm_sales_details"]).fields]
@@ -41,6 +44,28 @@ def merge_sales_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(lines, latest, SALES_KEY, upserts)
 
 
+def apply_sales_changes(
+    store: TableStore, changes: DataFrame, run_id: str, loaded_at=LOADED_AT
+) -> tuple[LoadResult, LoadResult]:
+    """Apply a change feed to the stored cleansed sales table.
+
+    The merged table is written as a new version and committed only when
+    complete, so readers switch from the old rows to the new ones at once.
+    Changes with an unknown op are stored in ``rejected_sales_changes``.
+    Re-applying the same feed writes the same rows: each key ends at its
+    last change either way.
+    """
+    current = store.read("silver", "crm_sales_details")
+    merged = merge_sales_changes(current.select(*SALES_COLUMNS), changes)
+    stamped = merged.withColumn("dwh_create_date", F.lit(loaded_at).cast("timestamp_ntz"))
+    _, rejected = latest_sales_changes(changes)
+    kept = store.load(run_id, "silver", "rejected_sales_changes", lambda: rejected)
+    applied = store.load(
+        run_id, "silver", "crm_sales_details", lambda: conform(stamped, SILVER["crm_sales_details"])
+    )
+    return applied, kept
+
+
 def incremental_sales_merge_query(spark, source_dir: str) -> DataFrame:
     """Cleansed sales of ``source_dir`` with its change feed applied."""
     src = Sources(spark, source_dir)

@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions import trailing_key
+from starforge.operators.aggregate import repeated_keys
 from starforge.operators.joins import BROADCAST_ROWS, enrich, lookup_keys
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import silver
@@ -98,19 +100,40 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return conform(out, GOLD["fact_sales"])
 
 
+class FanOutError(ValueError):
+    """Strict mode found natural keys that would multiply star rows."""
+
+
+def require_unique(df: DataFrame, key: str, what: str, sample: int = 5) -> None:
+    """Raise ``FanOutError`` if ``key`` (trailing spaces ignored) repeats in ``df``."""
+    repeated = repeated_keys(df, trailing_key(key)).limit(sample).collect()
+    if repeated:
+        shown = ", ".join(f"{r.natural_key!r} x{r.row_count}" for r in repeated)
+        raise FanOutError(f"{what}: natural keys occur more than once ({shown})")
+
+
 class Warehouse:
     """The cleansed layer and star built lazily from a folder of landing tables.
 
     Each layer is built once per instance; the dimensions are checkpointed
     when their keys are assigned, so the fact and every analysis see the same
-    keys.
+    keys. With ``strict`` the dimensions refuse join inputs whose natural keys
+    repeat, instead of multiplying rows.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of=silver.AS_OF, loaded_at=silver.LOADED_AT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        as_of=silver.AS_OF,
+        loaded_at=silver.LOADED_AT,
+        strict: bool = False,
+    ):
         self.spark = spark
         self.sources = Sources(spark, source_dir)
         self.as_of = as_of
         self.loaded_at = loaded_at
+        self.strict = strict
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -138,10 +161,16 @@ class Warehouse:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
+        if self.strict:
+            require_unique(self.demographics, "cid", "demographics")
+            require_unique(self.locations, "cid", "locations")
         return dim_customers(self.customers, self.demographics, self.locations)
 
     @cached_property
     def dim_products(self) -> DataFrame:
+        if self.strict:
+            require_unique(self.products.where(F.col("prd_end_dt").isNull()), "prd_key", "current products")
+            require_unique(self.categories, "id", "categories")
         return dim_products(self.products, self.categories)
 
     @cached_property

@@ -212,6 +212,21 @@ def resume_refresh(spark: SparkSession, root: str) -> DataFrame:
     return audit_frame(spark, results)
 
 
+def load_quarantine(store: TableStore, run_id: str) -> LoadResult:
+    """Store the landing order lines that stay unusable after cleansing, with
+    their reasons, as ``silver.quarantine_sales_lines``."""
+    from starforge.plans.screening import quarantine_sales_lines
+
+    return store.load(
+        run_id,
+        "silver",
+        "quarantine_sales_lines",
+        lambda: quarantine_sales_lines(
+            store.read("bronze", "crm_sales_details"), store.read("gold", "dim_products"), store.read("gold", "dim_customers")
+        ),
+    )
+
+
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every stored table of the three layers with its current row count."""
     store = TableStore(spark, root)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import trailing_key
-from starforge.operators.aggregate import distinct_values, key_violations
+from starforge.operators.aggregate import distinct_values, key_violations, repeated_keys
 from starforge.operators.joins import flag_missing
 from starforge.operators.quality import (
     inconsistent_measures,
@@ -126,13 +126,7 @@ def natural_key_fanout(w: Warehouse) -> DataFrame:
     }
     parts = []
     for name, df in sources.items():
-        counted = (
-            df.select(trailing_key("k").alias("natural_key"))
-            .where(F.col("natural_key").isNotNull())
-            .groupBy("natural_key")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("row_count") >= 2)
-        )
+        counted = repeated_keys(df, trailing_key("k"))
         parts.append(counted.select(F.lit(name).alias("source"), "natural_key", "row_count"))
     out = parts[0]
     for p in parts[1:]:
