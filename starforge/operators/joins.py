@@ -15,17 +15,30 @@ from pyspark.sql import functions as F
 
 from starforge.functions import trailing_key
 
-# Rows up to which a narrow lookup side is broadcast.
+# Rows up to which a narrow lookup side is broadcast, and the estimated size
+# in bytes it must also stay under.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Estimated bytes per value by Spark SQL type name, for the size bound.
+VALUE_BYTES = {"string": 32, "bigint": 8, "double": 8, "timestamp_ntz": 8, "timestamp": 8, "int": 4, "date": 4, "boolean": 1}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated in-memory width of one row of ``df``."""
+    return 16 + sum(VALUE_BYTES.get(f.dataType.simpleString(), 16) for f in df.schema.fields)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its counted rows stay under ``max_rows``
+    and their estimated size under ``max_bytes``.
 
     The count is an action, so pass a narrow, cheap-to-scan side (a stored or
-    checkpointed dimension projected to its join columns).
+    checkpointed dimension projected to its join columns). Above either bound
+    the join stays a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count()
+    return F.broadcast(df) if rows <= max_rows and rows * row_bytes(df) <= max_bytes else df
 
 
 def enrich(

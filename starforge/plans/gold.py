@@ -178,6 +178,50 @@ class Warehouse:
         return fact_sales(self.sales, self.dim_products, self.dim_customers)
 
 
+class StoredLayer:
+    """Tables of one stored layer, read by name (as ``Sources`` reads landing)."""
+
+    def __init__(self, store, layer: str):
+        self.store = store
+        self.layer = layer
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.store.read(self.layer, name)
+
+
+class StoredWarehouse(Warehouse):
+    """The same interface as ``Warehouse``, over tables a refresh has stored.
+
+    Checks and analyses then read the committed cleansed and star tables
+    instead of recomputing them from the landing layer.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of=silver.AS_OF, loaded_at=silver.LOADED_AT):
+        from starforge.sources.store import TableStore
+
+        self.spark = spark
+        self.store = TableStore(spark, root)
+        self.sources = StoredLayer(self.store, "bronze")
+        self.as_of = as_of
+        self.loaded_at = loaded_at
+        self.strict = False
+        silver_layer = StoredLayer(self.store, "silver")
+        gold_layer = StoredLayer(self.store, "gold")
+        for attr, table in (
+            ("customers", "crm_cust_info"),
+            ("products", "crm_prd_info"),
+            ("sales", "crm_sales_details"),
+            ("demographics", "erp_cust_az12"),
+            ("locations", "erp_loc_a101"),
+            ("categories", "erp_px_cat_g1v2"),
+        ):
+            self.__dict__[attr] = getattr(silver_layer, table)
+        for table in ("dim_customers", "dim_products", "fact_sales"):
+            self.__dict__[table] = getattr(gold_layer, table)
+
+
 def dim_customers_query(spark, source_dir: str) -> DataFrame:
     """Customer dimension built from the landing tables in ``source_dir``."""
     return Warehouse(spark, source_dir).dim_customers

@@ -187,6 +187,13 @@ def run_quality_suite(w: Warehouse, out_dir: str | None = None) -> DataFrame:
     return table
 
 
+def quality_suite_after_refresh(spark, root: str, out_dir: str) -> DataFrame:
+    """Run every check over the tables a refresh stored under ``root``."""
+    from starforge.plans.gold import StoredWarehouse
+
+    return run_quality_suite(StoredWarehouse(spark, root), out_dir)
+
+
 def _check_query(check: Callable[[Warehouse], DataFrame]) -> Callable:
     def run(spark, source_dir: str) -> DataFrame:
         return check(Warehouse(spark, source_dir))

@@ -92,3 +92,10 @@ def test_refresh_then_resume_after_failure(spark, tmp_path, scratch):
     views = {r.view_name for r in loads.publish_star_views(spark, scratch).collect()}
     assert views == set(loads.STAR_VIEWS)
     assert spark.sql("SELECT count(*) AS n FROM customer_report").first().n == 1
+    from starforge.plans.quality_checks import quality_suite_after_refresh
+
+    suite = {r.check_name: r for r in quality_suite_after_refresh(spark, scratch, f"{scratch}/quality").collect()}
+    assert len(suite) == 20 and suite["customer_id_violations"].status == "pass"
+    assert suite["invalid_due_dates"].rows_found == 0 and suite["misordered_sales_dates"].status == "pass"
+    quarantined = loads.load_quarantine(store, "q1")
+    assert quarantined.status == "ok" and quarantined.row_count == 2
