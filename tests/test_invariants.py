@@ -1,5 +1,8 @@
 """Invariants: gapless keys under any partitioning, histories, the change
-merge, screening and the approximate counts."""
+merge, screening and the approximate counts.
+
+Rows built here are invented for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,5 +1,8 @@
 """Streaming consumption of the change feed: batch boundaries and restarts
-do not change the result, and daily counts count copies once."""
+do not change the result, and daily counts count copies once.
+
+The small change feed in the second test is invented for the test.
+"""
 
 from __future__ import annotations
 
