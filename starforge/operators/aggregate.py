@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import materialize
+
 
 def pre_aggregate(df: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
     """Sum ``sums`` per ``key`` before a join to the key's dimension.
@@ -54,8 +56,10 @@ def dense_rank_cut(
     """Groups whose dense rank by ``measure`` is at most ``n``, ties kept.
 
     NULL measures rank after all values when descending and before them when
-    ascending, as in SQL's default NULL ordering for those directions.
+    ascending, as in SQL's default NULL ordering for those directions. The
+    grouped input is materialized once, as both the cut and the join read it.
     """
+    grouped = materialize(grouped)
     order = F.col(measure).asc_nulls_first() if ascending else F.col(measure).desc_nulls_last()
     cut = grouped.select(measure).distinct().orderBy(order).limit(n)
     ranked = cut.select(measure, F.dense_rank().over(Window.orderBy(order)).alias(rank_name))

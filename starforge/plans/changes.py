@@ -13,6 +13,7 @@ from starforge.operators.changes import (
     split_valid,
 )
 from starforge.plans.silver import LOADED_AT, sales_repairs
+from starforge.session import materialize
 from starforge.sources.schemas import BRONZE, SILVER, struct
 from starforge.sources.store import LoadResult, TableStore
 from starforge.sources.tables import Sources, conform
@@ -36,9 +37,11 @@ def merge_sales_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Cleansed order lines after applying the change feed.
 
     I and U replace all rows of the key by the change cleansed like any
-    line; D removes them. Keys never changed keep all their rows.
+    line; D removes them. Keys never changed keep all their rows. The
+    reduced feed is materialized once, since both the anti-join and the
+    upserts read it.
     """
-    latest, _ = latest_sales_changes(changes)
+    latest = materialize(latest_sales_changes(changes)[0])
     upserts = sales_lines(latest.where(latest["op"].isin(*UPSERT_OPS)).select(*SALES_COLUMNS))
     return apply_changes(lines, latest, SALES_KEY, upserts)
 

@@ -55,3 +55,13 @@ def local_session(app: str = "starforge", cores: str = "*", shuffle_partitions:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return it.
+
+    Used where a plan reads an expensive intermediate more than once, so the
+    intermediate is neither recomputed nor lost with an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.changes import UPSERT_OPS, VALID_OPS, apply_changes, normalized_op
 from starforge.plans.changes import SALES_COLUMNS, SALES_KEY, sales_lines
+from starforge.session import materialize
 from starforge.sources.schemas import SALES_CHANGES, struct
 from starforge.sources.store import LoadResult, TableStore
 
@@ -95,6 +96,7 @@ def current_sales(base: DataFrame, store: TableStore) -> DataFrame:
     latest = committed_changes(store)
     if latest is None:
         return base.select(*SALES_COLUMNS)
+    latest = materialize(latest)
     upserts = sales_lines(latest.where(F.col("op").isin(*UPSERT_OPS)).select(*SALES_COLUMNS))
     return apply_changes(base.select(*SALES_COLUMNS), latest, SALES_KEY, upserts)
 
