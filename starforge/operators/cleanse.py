@@ -43,6 +43,16 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Strip spaces (U+0020 only) from both ends of ``cols``; tabs stay."""
+    return df.withColumns({c: F.trim(F.col(c)) for c in cols})
+
+
+def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace NULLs of each column by its default; other values stay."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
 def split_key(raw, head: int, tail_from: int) -> tuple[Column, Column]:
     """Split a compound key: the first ``head`` characters with ``-`` made ``_``,
     and the text from character ``tail_from`` on."""
@@ -121,6 +131,8 @@ def stamp_load(df: DataFrame, loaded_at) -> DataFrame:
 __all__ = [
     "decode",
     "drop_null_keys",
+    "fill_missing",
+    "trim_columns",
     "latest_per_key",
     "null_after",
     "parse_int_dates",

@@ -109,3 +109,16 @@ def flag_missing(
     right = broadcast_if_small(right.withColumn("_hit", F.lit(True)), max_broadcast_rows)
     joined = df.withColumn("_join_key", lk).join(right, "_join_key", "left")
     return joined.withColumn(flag, F.col("_hit").isNull()).drop("_join_key", "_hit")
+
+
+def prefer_source(primary, fallback, unknown: str = "n/a"):
+    """The primary value unless it is NULL or ``unknown``; then the fallback;
+    then ``unknown``."""
+    p = F.col(primary) if isinstance(primary, str) else primary
+    f = F.col(fallback) if isinstance(fallback, str) else fallback
+    return F.coalesce(F.nullif(p, F.lit(unknown)), f, F.lit(unknown))
+
+
+def current_versions(df: DataFrame, end: str) -> DataFrame:
+    """Rows whose validity end is open (NULL): the current version of each key."""
+    return df.where(F.col(end).isNull())

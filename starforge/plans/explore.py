@@ -31,12 +31,33 @@ def customer_name():
     return blank_as_empty_concat("first_name", F.lit(" "), "last_name")
 
 
+# Headline measures of the star by name: (table role, aggregate).
+MEASURES = {
+    "total_sales": ("fact", lambda: F.sum("sales_amount")),
+    "total_quantity": ("fact", lambda: F.sum("quantity")),
+    "avg_price": ("fact", lambda: int_mean("price")),
+    "total_no_of_orders": ("fact", lambda: F.count_distinct("order_number")),
+    "total_no_of_products": ("products", lambda: F.count("product_key")),
+    "total_no_of_customers": ("customers", lambda: F.count("customer_key")),
+    "ordering_customers": ("fact", lambda: F.count_distinct("customer_key")),
+}
+
+
+def measure(df: DataFrame, name: str) -> DataFrame:
+    """One headline measure over ``df`` (the table its role names), as one
+    row with a bigint column called ``name``."""
+    return df.agg(MEASURES[name][1]().cast("bigint").alias(name))
+
+
+def date_bounds(df: DataFrame, col: str, first: str, last: str) -> DataFrame:
+    """Smallest and largest non-NULL value of a date column."""
+    return df.agg(F.min(col).alias(first), F.max(col).alias(last))
+
+
 def order_date_span(fact: DataFrame) -> DataFrame:
     """First and last order dates and the months between them."""
-    return fact.agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    ).withColumn("order_range_months", months_between_boundaries("first_order_date", "last_order_date"))
+    bounds = date_bounds(fact, "order_date", "first_order_date", "last_order_date")
+    return bounds.withColumn("order_range_months", months_between_boundaries("first_order_date", "last_order_date"))
 
 
 def customer_age_extremes(customers: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -58,20 +79,13 @@ def key_metrics(fact: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     One aggregate pass per table instead of one scan per measure.
     """
-    fact_rows = measures_table(
-        fact,
-        {
-            "total_sales": F.sum("sales_amount"),
-            "total_quantity": F.sum("quantity"),
-            "avg_price": int_mean("price"),
-            "total_no_of_orders": F.count_distinct("order_number"),
-        },
-        "measure_name",
-        "measure_value",
-    )
-    product_rows = measures_table(products, {"total_no_of_products": F.count("product_key")}, "measure_name", "measure_value")
-    customer_rows = measures_table(customers, {"total_no_of_customers": F.count("customer_key")}, "measure_name", "measure_value")
-    return fact_rows.unionByName(product_rows).unionByName(customer_rows)
+    names = ["total_sales", "total_quantity", "avg_price", "total_no_of_orders", "total_no_of_products", "total_no_of_customers"]
+    tables = {"fact": fact, "products": products, "customers": customers}
+    parts = []
+    for role, df in tables.items():
+        wanted = {n: MEASURES[n][1]() for n in names if MEASURES[n][0] == role}
+        parts.append(measures_table(df, wanted, "measure_name", "measure_value"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def revenue_by_product_name(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -175,7 +189,9 @@ def key_metrics_query(spark, source_dir: str) -> DataFrame:
 
 def ordering_customers_query(spark, source_dir: str) -> DataFrame:
     """Number of distinct customers with at least one order line."""
-    return Warehouse(spark, source_dir).fact_sales.agg(F.count_distinct("customer_key").alias("total_customers"))
+    return measure(Warehouse(spark, source_dir).fact_sales, "ordering_customers").withColumnRenamed(
+        "ordering_customers", "total_customers"
+    )
 
 
 def customers_by_country_query(spark, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import trailing_key
 from starforge.operators.aggregate import repeated_keys
-from starforge.operators.joins import BROADCAST_ROWS, enrich, lookup_keys
+from starforge.operators.joins import BROADCAST_ROWS, current_versions, enrich, lookup_keys, prefer_source
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import silver
 from starforge.sources.schemas import GOLD
@@ -37,7 +37,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_lastname").alias("last_name"),
         F.col("cntry").alias("country"),
         F.col("cst_marital_status").alias("marital_status"),
-        F.coalesce(F.nullif(F.col("cst_gndr"), F.lit("n/a")), F.col("gen"), F.lit("n/a")).alias("gender"),
+        prefer_source("cst_gndr", "gen").alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
@@ -72,7 +72,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension: current versions only, with their category."""
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_versions(products, "prd_end_dt")
     keyed = surrogate_keys(
         product_rows(current, categories), "product_key", ["start_date", "product_number", "product_id"]
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starforge.functions import codes, decode
 from starforge.operators.cleanse import (
     drop_null_keys,
+    fill_missing,
     latest_per_key,
     null_after,
     parse_int_dates,
@@ -27,6 +28,7 @@ from starforge.operators.cleanse import (
     stamp_load,
     standardize,
     strip_prefix,
+    trim_columns,
     validity_end,
 )
 from starforge.sources.schemas import SILVER
@@ -43,11 +45,11 @@ CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_st
 def clean_customers(raw: DataFrame, loaded_at=LOADED_AT) -> DataFrame:
     """One latest record per customer id, trimmed names, decoded codes."""
     latest = latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK)
-    out = latest.select(
+    out = trim_columns(latest, ["cst_firstname", "cst_lastname"]).select(
         "cst_id",
         "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
+        "cst_firstname",
+        "cst_lastname",
         decode("cst_marital_status", codes.MARITAL_STATUS).alias("cst_marital_status"),
         decode("cst_gndr", codes.CRM_GENDER).alias("cst_gndr"),
         "cst_create_date",
@@ -62,12 +64,12 @@ def clean_products(raw: DataFrame, loaded_at=LOADED_AT) -> DataFrame:
     source end date is ignored.
     """
     cat_id, number = split_key("prd_key", 5, 7)
-    out = raw.select(
+    out = fill_missing(raw, {"prd_cost": 0}).select(
         "prd_id",
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        "prd_cost",
         decode("prd_line", codes.PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
         validity_end("prd_key", "prd_start_dt", "prd_id").alias("prd_end_dt"),
