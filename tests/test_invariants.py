@@ -171,3 +171,54 @@ def test_width_check_counts_code_points(spark):
     t = {"crm_cust_info": spark.createDataFrame([(1, "é" * 51, " x ", None, "M", "F", D(2020, 1, 1))], struct(BRONZE["crm_cust_info"]))}
     got = {r.column_name: (r.max_length, r.over_limit) for r in screening.check_column_widths(t).collect()}
     assert got["cst_key"] == (51, 1) and got["cst_firstname"] == (3, 0) and got["cst_lastname"] == (None, 0)
+
+
+def test_star_invariants(spark, data_root):
+    from starforge.operators.timeseries import cumulative_sales
+
+    w = Warehouse(spark, os.path.join(data_root, "sf0.01"))
+    fact = w.fact_sales
+    dated_total = fact.where(F.col("order_date").isNotNull()).agg(F.sum("sales_amount")).first()[0]
+    last = cumulative_sales(fact).orderBy(F.col("order_year").desc()).first()
+    assert last.running_total_sales == dated_total
+    # Fact rows: one per sales line and matching dimension pair, misses kept.
+    per_product = w.dim_products.groupBy(F.rtrim("product_number").alias("k")).count().withColumnRenamed("count", "np")
+    per_customer = w.dim_customers.groupBy(F.col("customer_id").alias("c")).count().withColumnRenamed("count", "nc")
+    lines = w.sales.withColumn("k", F.rtrim("sls_prd_key")).join(per_product, "k", "left").join(
+        per_customer, F.col("sls_cust_id") == F.col("c"), "left"
+    )
+    expected = lines.agg(F.sum(F.coalesce("np", F.lit(1)) * F.coalesce("nc", F.lit(1)))).first()[0]
+    assert fact.count() == expected
+    keys = [r.customer_key for r in w.dim_customers.select("customer_key").collect()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))
+
+
+def test_product_validity_ranges_do_not_overlap(spark, data_root):
+    hist = history.product_history_query(spark, os.path.join(data_root, "sf0.01")).where(
+        F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))
+    )
+    a, b = hist.alias("a"), hist.alias("b")
+    overlap = a.join(
+        b,
+        (F.col("a.product_id") != F.col("b.product_id"))
+        & (F.col("a.category_id") == F.col("b.category_id"))
+        & (F.col("a.product_number") == F.col("b.product_number"))
+        & (F.col("a.start_date") < F.col("b.start_date"))
+        & (F.col("a.end_date").isNull() | (F.col("a.end_date") >= F.col("b.start_date"))),
+    )
+    assert overlap.count() == 0
+
+
+def test_reloading_writes_the_same_rows(spark, data_root, scratch):
+    from starforge.plans import loads
+    from starforge.sources.store import TableStore
+    from starforge.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    store = TableStore(spark, scratch)
+    loads.load_silver(lambda t: read_table(spark, folder, t), store, "first")
+    first = {t: store.read("silver", t) for t in ("crm_cust_info", "crm_prd_info", "crm_sales_details")}
+    first = {t: sorted(map(tuple, df.collect()), key=repr) for t, df in first.items()}
+    loads.load_silver(lambda t: read_table(spark, folder, t), store, "second")
+    for t, rows in first.items():
+        assert sorted(map(tuple, store.read("silver", t).collect()), key=repr) == rows, t

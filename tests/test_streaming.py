@@ -59,3 +59,17 @@ def test_daily_counts_count_copies_once(spark, scratch):
         (dt.date(2025, 7, 2), 0, 0, 0, 2),
         (dt.date(2025, 7, 3), 0, 0, 1, 0),
     ]
+
+
+def test_compacted_table_equals_maintained_view(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    read_table(spark, folder, "crm_sales_changes").coalesce(1).write.parquet(landing)
+    streams.stream_sales_changes(spark, landing, state)
+    base = changes.sales_lines(read_table(spark, folder, "crm_sales_details"))
+    store = TableStore(spark, state)
+    result = streams.compact(spark, base, state, "compact-1")
+    assert result.status == "ok"
+    stored = store.read(streams.LAYER, "crm_sales_details")
+    view = streams.current_sales(base, store)
+    assert stored.exceptAll(view).count() == 0 and view.exceptAll(stored).count() == 0
