@@ -222,3 +222,15 @@ def test_reloading_writes_the_same_rows(spark, data_root, scratch):
     loads.load_silver(lambda t: read_table(spark, folder, t), store, "second")
     for t, rows in first.items():
         assert sorted(map(tuple, store.read("silver", t).collect()), key=repr) == rows, t
+
+
+def test_member_changes_with_repeated_and_null_attributes(spark):
+    from starforge.plans.reconcile import member_changes
+
+    schema = "k int, a string, b int"
+    earlier = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, "y", 1), (3, None, 2), (5, "q", 1)], schema)
+    later = spark.createDataFrame([(1, "x", None), (2, "y", 2), (3, None, 2), (4, "z", 1), (5, "q", 1)], schema)
+    got = {r.k: r.change for r in member_changes(earlier, later, ["k"], ["a", "b"]).collect()}
+    assert got == {1: "changed", 2: "changed", 4: "added"}
+    got = {r.k: r.change for r in member_changes(later, earlier, ["k"], ["a", "b"]).collect()}
+    assert got == {1: "changed", 2: "changed", 4: "removed"}
