@@ -5,7 +5,7 @@ whole-stage code generation; nothing here runs Python per row.
 """
 
 from starforge.functions.arithmetic import int_div, int_mean, round_half_away
-from starforge.functions.calendar import months_between_boundaries, parse_yyyymmdd, years_between
+from starforge.functions.calendar import months_between_boundaries, ntz_literal, parse_yyyymmdd, years_between
 from starforge.functions.text import (
     blank_as_empty_concat,
     decode,
@@ -21,6 +21,7 @@ __all__ = [
     "int_mean",
     "is_blank",
     "months_between_boundaries",
+    "ntz_literal",
     "padded",
     "parse_yyyymmdd",
     "round_half_away",

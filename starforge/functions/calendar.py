@@ -45,3 +45,12 @@ def parse_yyyymmdd(col) -> Column:
     safe_day = F.least(F.greatest(day, F.lit(1)), days_in_month)
     valid = plausible & (day >= 1) & (day <= days_in_month)
     return F.when(valid, F.make_date(safe_year, safe_month, safe_day))
+
+
+def ntz_literal(value) -> Column:
+    """A time-zone-free timestamp literal from a ``datetime`` or ISO text.
+
+    Built from text, so the value never shifts with the session time zone.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

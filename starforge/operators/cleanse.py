@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import decode, int_div, is_blank, parse_yyyymmdd
+from starforge.functions import decode, int_div, is_blank, ntz_literal, parse_yyyymmdd
 from starforge.functions.text import as_column, normalized_code
 
 
@@ -125,7 +125,7 @@ def parse_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def stamp_load(df: DataFrame, loaded_at) -> DataFrame:
     """Add the technical ``dwh_create_date`` column."""
-    return df.withColumn("dwh_create_date", F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn("dwh_create_date", ntz_literal(loaded_at))
 
 
 __all__ = [

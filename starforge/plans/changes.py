@@ -12,6 +12,7 @@ from starforge.operators.changes import (
     last_change_per_key,
     split_valid,
 )
+from starforge.functions import ntz_literal
 from starforge.plans.silver import LOADED_AT, sales_repairs
 from starforge.session import materialize
 from starforge.sources.schemas import BRONZE, SILVER, struct
@@ -59,7 +60,7 @@ def apply_sales_changes(
     """
     current = store.read("silver", "crm_sales_details")
     merged = merge_sales_changes(current.select(*SALES_COLUMNS), changes)
-    stamped = merged.withColumn("dwh_create_date", F.lit(loaded_at).cast("timestamp_ntz"))
+    stamped = merged.withColumn("dwh_create_date", ntz_literal(loaded_at))
     _, rejected = latest_sales_changes(changes)
     kept = store.load(run_id, "silver", "rejected_sales_changes", lambda: rejected)
     applied = store.load(
