@@ -64,6 +64,30 @@ def enrich(
     return joined.drop("_join_key")
 
 
+def enrich_many(
+    df: DataFrame,
+    left_key: str,
+    lookups: Sequence[tuple[DataFrame, str, Sequence[str]]],
+    trailing_spaces: bool = True,
+    max_broadcast_rows: int | None = BROADCAST_ROWS,
+) -> DataFrame:
+    """Several left joins on the same left key, computed once.
+
+    Every lookup joins on one shared key column, so when the joins stay
+    shuffle joins the left side is partitioned once and each later join
+    reuses that partitioning instead of shuffling the left rows again.
+    """
+    lk = trailing_key(left_key) if trailing_spaces else F.col(left_key)
+    out = df.withColumn("_join_key", lk)
+    for other, right_key, cols in lookups:
+        rk = trailing_key(right_key) if trailing_spaces else F.col(right_key)
+        right = other.select(rk.alias("_join_key"), *cols)
+        if max_broadcast_rows is not None:
+            right = broadcast_if_small(right, max_broadcast_rows)
+        out = out.join(right, "_join_key", "left")
+    return out.drop("_join_key")
+
+
 def lookup_keys(
     fact: DataFrame,
     dim: DataFrame,

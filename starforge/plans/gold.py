@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import trailing_key
 from starforge.operators.aggregate import repeated_keys
-from starforge.operators.joins import BROADCAST_ROWS, current_versions, enrich, lookup_keys, prefer_source
+from starforge.operators.joins import BROADCAST_ROWS, current_versions, enrich, enrich_many, lookup_keys, prefer_source
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import silver
 from starforge.sources.schemas import GOLD
@@ -26,10 +26,13 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customer dimension from cleansed CRM customers and ERP data.
 
     ERP rows join on the customer number with trailing spaces ignored; every
-    match makes a row. Gender prefers the CRM value unless it is unknown.
+    match makes a row. Both lookups share one join key, so without broadcasts
+    the customers are shuffled once for the two joins. Gender prefers the
+    CRM value unless it is unknown.
     """
-    joined = enrich(customers, demographics, "cst_key", "cid", ["bdate", "gen"])
-    joined = enrich(joined, locations, "cst_key", "cid", ["cntry"])
+    joined = enrich_many(
+        customers, "cst_key", [(demographics, "cid", ["bdate", "gen"]), (locations, "cid", ["cntry"])]
+    )
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
