@@ -99,3 +99,20 @@ def test_refresh_then_resume_after_failure(spark, tmp_path, scratch):
     assert suite["invalid_due_dates"].rows_found == 0 and suite["misordered_sales_dates"].status == "pass"
     quarantined = loads.load_quarantine(store, "q1")
     assert quarantined.status == "ok" and quarantined.row_count == 2
+
+
+def test_command_line_refresh_and_inventory(tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    source = write_extracts(str(tmp_path / "extracts"))
+    root = str(tmp_path / "warehouse")
+    env = dict(os.environ, PYTHONPATH=repo)
+    for args in (["refresh", "--source", source], ["inventory"]):
+        done = subprocess.run(
+            [sys.executable, "-m", "starforge", *args, "--root", root, "--local"],
+            capture_output=True, text=True, env=env, cwd=repo, timeout=600,
+        )
+        assert done.returncode == 0, done.stderr[-2000:]
+    assert "fact_sales" in done.stdout and "crm_cust_info" in done.stdout
