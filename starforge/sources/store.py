@@ -21,6 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,9 @@ class TableStore:
         """The whole commit log (empty if nothing was ever committed)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def current_version(self, layer: str, table: str) -> str | None:
