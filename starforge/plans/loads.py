@@ -237,22 +237,25 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
 STAR_VIEWS = ("dim_customers", "dim_products", "fact_sales", "customer_report", "product_report")
 
 
-def publish_star_views(spark: SparkSession, root: str, as_of=silver.AS_OF) -> DataFrame:
+def publish_star_views(spark: SparkSession, root: str, as_of=silver.AS_OF, global_views: bool = False) -> DataFrame:
     """Expose the stored star and both reports as temporary SQL views.
 
     The views are lazy plans over the current table versions, so each query
-    on them is computed on read. Returns the published views.
+    on them is computed on read. With ``global_views`` they are registered in
+    ``global_temp`` and visible to every session of the application. Returns
+    the published views.
     """
     store = TableStore(spark, root)
-    for t in GOLD_TABLES:
-        store.read("gold", t).createOrReplaceTempView(t)
-    customer_report(spark.table("fact_sales"), spark.table("dim_customers"), as_of).createOrReplaceTempView(
-        "customer_report"
-    )
-    product_report(spark.table("fact_sales"), spark.table("dim_products"), as_of).createOrReplaceTempView(
-        "product_report"
-    )
-    views = spark.sql("SHOW VIEWS").where(F.col("viewName").isin(*STAR_VIEWS))
+    frames = {t: store.read("gold", t) for t in GOLD_TABLES}
+    frames["customer_report"] = customer_report(frames["fact_sales"], frames["dim_customers"], as_of)
+    frames["product_report"] = product_report(frames["fact_sales"], frames["dim_products"], as_of)
+    for name, df in frames.items():
+        if global_views:
+            df.createOrReplaceGlobalTempView(name)
+        else:
+            df.createOrReplaceTempView(name)
+    shown = spark.sql("SHOW VIEWS IN global_temp") if global_views else spark.sql("SHOW VIEWS")
+    views = shown.where(F.col("viewName").isin(*STAR_VIEWS))
     return views.select(F.col("viewName").alias("view_name"), F.col("isTemporary").alias("is_temporary"))
 
 

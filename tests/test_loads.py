@@ -92,6 +92,9 @@ def test_refresh_then_resume_after_failure(spark, tmp_path, scratch):
     views = {r.view_name for r in loads.publish_star_views(spark, scratch).collect()}
     assert views == set(loads.STAR_VIEWS)
     assert spark.sql("SELECT count(*) AS n FROM customer_report").first().n == 1
+    shared = {r.view_name for r in loads.publish_star_views(spark, scratch, global_views=True).collect()}
+    assert shared == set(loads.STAR_VIEWS)
+    assert spark.newSession().sql("SELECT count(*) AS n FROM global_temp.fact_sales").first().n == 3
     from starforge.plans.quality_checks import quality_suite_after_refresh
 
     suite = {r.check_name: r for r in quality_suite_after_refresh(spark, scratch, f"{scratch}/quality").collect()}
