@@ -73,3 +73,26 @@ def test_keys_and_names(spark):
     schema = "a string, b string"
     assert one(spark, blank_as_empty_concat("a", F.lit(" "), "b"), schema, (None, None)) == " "
     assert one(spark, blank_as_empty_concat("a", F.lit(" "), "b"), schema, ("Ann", None)) == "Ann "
+
+
+def test_parse_yyyymmdd_matches_python_calendar(spark):
+    import random
+
+    from starforge.functions import parse_yyyymmdd
+
+    rnd = random.Random(11)
+    values = [rnd.randint(-99_999_999, 199_999_999) for _ in range(1500)]
+    values += [rnd.randint(1900, 2100) * 10_000 + rnd.randint(0, 13) * 100 + rnd.randint(0, 32) for _ in range(3000)]
+    values += [None, 0, 20240229, 20230229, 21000229, 20000229, 2147483647, -2147483648]
+
+    def expected(v):
+        if v is None or not 10_000_000 <= v <= 99_999_999:
+            return None
+        try:
+            return dt.date(v // 10_000, v // 100 % 100, v % 100)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    got = [r.d for r in df.select(parse_yyyymmdd("v").alias("d")).collect()]
+    assert got == [expected(v) for v in values]
