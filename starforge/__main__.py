@@ -4,6 +4,9 @@
     python -m starforge resume --root DIR
     python -m starforge inventory --root DIR
     python -m starforge quality --root DIR --out DIR
+    python -m starforge merge --root DIR --changes DIR
+    python -m starforge stream --landing DIR --state DIR
+    python -m starforge monitor --landing DIR --state DIR
 
 Uses the active Spark configuration (``spark-submit`` options or
 ``spark-defaults.conf``); ``--local`` starts a local session instead.
@@ -16,21 +19,41 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from starforge.plans import loads
+from starforge.plans import changes, loads
 from starforge.plans.quality_checks import quality_suite_after_refresh
 from starforge.session import local_session
+from starforge.sources.schemas import SALES_CHANGES, struct
+from starforge.sources.store import TableStore
+from starforge.streaming import changes as streams
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starforge", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["refresh", "resume", "inventory", "quality"])
-    parser.add_argument("--root", required=True, help="warehouse root folder")
+    parser.add_argument("job", choices=["refresh", "resume", "inventory", "quality", "merge", "stream", "monitor"])
+    parser.add_argument("--root", help="warehouse root folder")
     parser.add_argument("--source", help="folder of <table>.csv extracts (refresh)")
     parser.add_argument("--out", help="folder for quality check results (quality)")
+    parser.add_argument("--changes", help="folder of change-feed Parquet files (merge)")
+    parser.add_argument("--landing", help="folder the change files arrive in (stream, monitor)")
+    parser.add_argument("--state", help="folder for stream checkpoints and results (stream, monitor)")
     parser.add_argument("--local", action="store_true", help="run in a local session")
     args = parser.parse_args(argv)
+    needed = {"merge": ("root", "changes"), "stream": ("landing", "state"), "monitor": ("landing", "state")}
+    for option in needed.get(args.job, ("root",)):
+        if not getattr(args, option):
+            parser.error(f"{args.job} needs --{option}")
     spark = local_session() if args.local else SparkSession.builder.appName("starforge").getOrCreate()
-    if args.job == "refresh":
+    if args.job == "merge":
+        feed = spark.read.schema(struct(SALES_CHANGES)).parquet(args.changes)
+        applied, rejected = changes.apply_sales_changes(TableStore(spark, args.root), feed, loads.new_run_id())
+        result = loads.audit_frame(spark, [applied, rejected])
+    elif args.job == "stream":
+        streams.stream_sales_changes(spark, args.landing, args.state)
+        result = TableStore(spark, args.state).log().select("run_id", "table_name", "row_count", "status")
+    elif args.job == "monitor":
+        streams.monitor_daily_changes(spark, args.landing, args.state)
+        result = streams.daily_counts_table(spark, args.state)
+    elif args.job == "refresh":
         if not args.source:
             parser.error("refresh needs --source")
         result = loads.refresh_warehouse(spark, args.source, args.root)

@@ -104,7 +104,7 @@ def test_refresh_then_resume_after_failure(spark, tmp_path, scratch):
     assert quarantined.status == "ok" and quarantined.row_count == 2
 
 
-def test_command_line_refresh_and_inventory(tmp_path):
+def test_command_line_refresh_merge_and_inventory(spark, tmp_path):
     import subprocess
     import sys
 
@@ -112,10 +112,19 @@ def test_command_line_refresh_and_inventory(tmp_path):
     source = write_extracts(str(tmp_path / "extracts"))
     root = str(tmp_path / "warehouse")
     env = dict(os.environ, PYTHONPATH=repo)
-    for args in (["refresh", "--source", source], ["inventory"]):
+    changes_dir = str(tmp_path / "changes")
+    from starforge.sources.schemas import SALES_CHANGES, struct
+
+    ts = dt.datetime(2025, 7, 1)
+    # An invented change: an update of order line SO1.
+    spark.createDataFrame(
+        [(1, ts, "U", "SO1", "P1", 1, 20210801, 20210805, 20210810, 300, 3, 100)], struct(SALES_CHANGES)
+    ).write.parquet(changes_dir)
+    for args in (["refresh", "--source", source], ["merge", "--changes", changes_dir], ["inventory"]):
         done = subprocess.run(
             [sys.executable, "-m", "starforge", *args, "--root", root, "--local"],
             capture_output=True, text=True, env=env, cwd=repo, timeout=600,
         )
         assert done.returncode == 0, done.stderr[-2000:]
     assert "fact_sales" in done.stdout and "crm_cust_info" in done.stdout
+    assert "rejected_sales_changes" not in done.stdout
