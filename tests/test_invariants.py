@@ -234,3 +234,24 @@ def test_member_changes_with_repeated_and_null_attributes(spark):
     assert got == {1: "changed", 2: "changed", 4: "added"}
     got = {r.k: r.change for r in member_changes(later, earlier, ["k"], ["a", "b"]).collect()}
     assert got == {1: "changed", 2: "changed", 4: "removed"}
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from starforge.plans import explore, reports
+
+    folder = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            w = Warehouse(spark, folder)
+            rows = [
+                sorted(map(tuple, reports.customer_report(w.fact_sales, w.dim_customers).collect()), key=repr),
+                sorted(map(tuple, explore.least_active_customers(w.fact_sales, w.dim_customers).collect()), key=repr),
+                sorted(map(tuple, w.dim_products.collect()), key=repr),
+            ]
+            results.append(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
