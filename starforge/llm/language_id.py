@@ -146,7 +146,9 @@ def identify_languages(documents: DataFrame, references: tuple[tuple[str, str],
 
 
 def keep_identified(documents: DataFrame, references: tuple[tuple[str, str], ...]) -> DataFrame:
-    """The documents, with all their columns, whose language can be told."""
+    """The documents, with all their columns, whose language can be told; all of them if there are no references."""
+    if not references:
+        return documents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):

@@ -55,19 +55,22 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every document; the fingerprint's 64 bits are held in a signed long."""
+    """(doc_id, digest, fingerprint) of every document; ``digest`` is a 64-bit hash of the text as given.
+
+    The fingerprint's 64 bits are held in a signed long.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint((t.as_buffer().to_pybytes() if t.is_valid else b""), shingle_words) for t in batch.column("text")]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
-                names=["doc_id", "fingerprint"],
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"), pa.array(np.array(prints, dtype=np.uint64).view(np.int64))],
+                names=["doc_id", "digest", "fingerprint"],
             )
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, fingerprint long"
-    )
+    text = F.col("text").cast("string")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, digest long, fingerprint long")
 
 
 def _segments(distance: int) -> list[range]:
@@ -111,9 +114,10 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every document.
+    """(doc_id, digest, fingerprint, component, component_id) of every document.
 
-    ``component_id`` is the smallest doc_id that can be reached over links.
+    ``component_id`` is the smallest doc_id that can be reached over links and
+    ``component`` the smallest fingerprint, which rows without a doc_id have too.
     NULL and wordless texts have fingerprint 0 and are linked like any other;
     rows that repeat a doc_id each give a row; no rows give no rows; columns
     other than doc_id and text are ignored.
@@ -125,17 +129,25 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, di
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     roots = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = grouped.join(roots, "component").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = grouped.join(roots, "component").select("fingerprint", "component", "component_id")
+    return prints.join(members, "fingerprint").select("doc_id", "digest", "fingerprint", "component", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """The documents whose doc_id is the smallest of their near-duplicate component."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return documents.join(kept, documents.doc_id == kept._kept_id, "left_semi")
+    """One document, with all its columns, of each near-duplicate component.
+
+    It is the one with the smallest doc_id; of rows that repeat a doc_id and
+    its text, one stays. Rows without a doc_id stay only where no row of their
+    component has one.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
+    chosen = near_duplicates(documents).groupBy("component").agg(first).select("first.doc_id", "first.digest")
+    rows = documents.withColumn("_digest", F.xxhash64(F.col("text").cast("string")))
+    same = rows["doc_id"].eqNullSafe(chosen["doc_id"]) & (rows["_digest"] == chosen["digest"])
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint in hexadecimal digits and near-duplicate component of every document."""
     found = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -194,6 +194,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     return _remove(docs.join(cuts, "doc_id", "left"), window, schema)
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with the columns they came with, less the passages an earlier one has; ``n_chars`` follows the text."""
+    left = remove_repeated_passages(documents)
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*(own.get(c, F.col("rest")[c]).alias(c) for c in documents.columns))
+
+
 def repeated_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, words removed as repeats, and a digest of the words kept."""
     left = remove_repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
