@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -43,7 +44,7 @@ def _table(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
 
 
 def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("doc_id").to_numpy(zero_copy_only=False)
+    return pc.fill_null(batch.column("doc_id"), 0).to_numpy()
 
 
 def _paths(documents: DataFrame, window: int) -> DataFrame:
@@ -184,7 +185,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     found = store(paths.join(shared, "anchor").where("NOT straight OR doc_id > first_doc").select("doc_id", "span", "straight"), "repeated-paths")
 
     branching = found.where("NOT straight").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    edges = _edges(docs.join(branching, "doc_id", "left"), window)
+    edges = _edges(docs.join(branching, "doc_id"), window)
     firsts = edges.groupBy("edge", "check").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     single = edges.join(firsts, ["edge", "check"]).where("doc_id > first_doc").select("doc_id", "span")
     cuts = found.where("straight").select("doc_id", "span").unionByName(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
