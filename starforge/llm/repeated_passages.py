@@ -34,7 +34,7 @@ from starforge.llm.storage import store
 from starforge.llm.text import Runs, chunks, text_bytes, word_bounds, word_hashes
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 5
 
 _SPAN_BITS = 8
 
