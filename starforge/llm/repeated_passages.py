@@ -8,12 +8,14 @@ would multiply the corpus, so paths of the graph are compacted first:
 1. Neighbouring edges that share the same least ``ANCHOR_WORDS``-word hash
    form one path, found without looking beyond the document. All places where
    an edge occurs put it in a path with the same anchor.
-2. Grouping paths by anchor shows which anchors more than one document has.
-   If all their paths are equal, the path does not branch, and its first
-   document settles all of its edges at once.
-3. Only where paths branch, at the ends of repeated passages, are single
-   edges hashed, grouped and settled.
-4. The coordinates of the settled edges are brought to their documents, where
+2. Grouping by anchor shows which anchors more than one document has. A bit
+   filter of fixed size keeps most other paths out of all later shuffles; what
+   it lets through in error changes no result.
+3. Equal paths are settled as a whole: every document but the first that has
+   the path repeats all of its edges.
+4. Only where an anchor has several paths, at the ends of repeated passages,
+   are the single edges of each path's first document hashed and settled.
+5. The coordinates of the settled edges are brought to their documents, where
    overlapping edges merge into the spans that are cut.
 
 Paths and edges are told apart by two independent 64-bit hashes.
@@ -31,12 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.llm.storage import store
-from starforge.llm.text import Runs, chunks, text_bytes, word_bounds, word_hashes
+from starforge.llm.text import Runs, chunks, mix, text_bytes, word_bounds, word_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 
 _SPAN_BITS = 8
+_FILTER_BITS = 26
 
 
 def _table(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
@@ -47,8 +50,23 @@ def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
     return pc.fill_null(batch.column("doc_id"), 0).to_numpy()
 
 
-def _paths(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, span, anchor, path): the compacted paths of each document.
+def _anchor_filter(anchors: DataFrame) -> np.ndarray:
+    """``2 ** _FILTER_BITS`` bits, of which every anchor sets one, whatever their number."""
+    slot = F.shiftrightunsigned("anchor", 64 - _FILTER_BITS)
+    bit = F.expr("shiftleft(1L, int(slot & 63))")
+    rows = anchors.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.int64)
+    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    slot = anchors >> np.uint64(64 - _FILTER_BITS)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _paths(documents: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """(doc_id, span, anchor, path): the compacted paths of each document, or those whose anchor passes the filter.
 
     ``span`` holds the word at which the first edge starts and the number of edges.
     """
@@ -77,12 +95,16 @@ def _paths(documents: DataFrame, window: int) -> DataFrame:
             opens = np.concatenate(([True], (place[edges[1:]] != place[edges[:-1]]) | (owner[edges[1:]] != owner[edges[:-1]])))
             head = edges[opens]
             size = np.diff(np.append(np.flatnonzero(opens), len(edges)))
+            anchor = mix(least[head])
+            if wanted is not None:
+                kept = _passes(wanted, anchor)
+                head, size, anchor = head[kept], size[kept], anchor[kept]
             rows = owner[head]
             yield _table(
                 {
                     "doc_id": _doc_ids(batch)[rows],
                     "span": (head - first[rows]) << _SPAN_BITS | size,
-                    "anchor": least[head].view(np.int64),
+                    "anchor": anchor.view(np.int64),
                     "path": runs.hashes(head, head + size + window - 1, seed=1).view(np.int64),
                 }
             )
@@ -101,7 +123,7 @@ def _edges(marked: DataFrame, window: int) -> DataFrame:
     """(doc_id, span, edge, check): the single edges of the spans listed for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks((b.filter(b.column("spans").is_valid()) for b in batches), "text"):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, first = word_bounds(data, offsets)
             rows, begin, size = _flat_spans(batch.column("spans"))
@@ -175,20 +197,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         F.col("text").cast("string").alias("text"),
         (F.struct(*others) if others else F.lit(None).cast("int")).alias("rest"),
     )
-    paths = _paths(docs, window)
-    shared = (
-        paths.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min("path").alias("low"), F.max("path").alias("high"))
-        .where("first_doc < last_doc")
-        .select("anchor", "first_doc", (F.col("low") == F.col("high")).alias("straight"))
-    )
-    found = store(paths.join(shared, "anchor").where("NOT straight OR doc_id > first_doc").select("doc_id", "span", "straight"), "repeated-paths")
-
-    branching = found.where("NOT straight").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    edges = _edges(docs.join(branching, "doc_id"), window)
+    extent = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    common = _paths(docs, window).groupBy("anchor").agg(*extent).where("first_doc < last_doc")
+    places = _paths(docs, window, _anchor_filter(common))
+    paths = places.groupBy("anchor", "path").agg(*extent)
+    forks = paths.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("branching"))
+    useful = paths.join(forks, "anchor").where("branching OR first_doc < last_doc").select("path", "first_doc", "branching")
+    repeats = F.col("doc_id") > F.col("first_doc")
+    found = store(places.select("doc_id", "span", "path").join(useful, "path").where(repeats | F.col("branching")).select("doc_id", "span", repeats.alias("settled")), "repeated-paths")
+
+    # Both joins with the texts are left joins over the same columns, so that the texts are shuffled once.
+    branching = found.where("NOT settled").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    edges = _edges(docs.join(branching, "doc_id", "left"), window)
     firsts = edges.groupBy("edge", "check").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     single = edges.join(firsts, ["edge", "check"]).where("doc_id > first_doc").select("doc_id", "span")
-    cuts = found.where("straight").select("doc_id", "span").unionByName(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    cuts = found.where("settled").select("doc_id", "span").unionByName(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     schema = StructType(
         [StructField("doc_id", LongType()), StructField("text", StringType()), docs.schema["rest"], StructField("n_words", LongType()), StructField("n_removed", LongType())]
     )
