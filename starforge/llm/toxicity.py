@@ -111,42 +111,49 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, total))))
 
 
-def _choose(samples: list[set[tuple[str, int]]], toxic: np.ndarray) -> list[tuple[str, int]]:
-    """The features most clearly commoner in one class, and all that name a group."""
-    counts = [Counter(), Counter()]
-    for features, label in zip(samples, toxic):
-        counts[int(label)].update(features)
+def _choose(samples: list[np.ndarray], toxic: np.ndarray, features: list[tuple[str, int]]) -> list[int]:
+    """Numbers of the features most clearly commoner in one class, and of all that name a group."""
+    clean, bad = (np.bincount(np.concatenate([s for s, t in zip(samples, toxic) if t == label]), minlength=len(features)) for label in (0, 1))
+    share = (clean + bad + 1) / (len(toxic) + 2)
     sizes = len(toxic) - toxic.sum(), toxic.sum()
-    strength = {}
-    for feature in counts[0].keys() | counts[1].keys():
-        clean, bad = counts[0][feature], counts[1][feature]
-        if clean + bad < 3:
-            continue
-        share = (clean + bad + 1) / (len(toxic) + 2)
-        strength[feature] = abs(bad / sizes[1] - clean / sizes[0]) / math.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1]))
-    named = [f for f in strength if f[0] in SWAPS and f[1] == 1]
-    strong = sorted((f for f, s in strength.items() if s >= LEAST_ASSOCIATION), key=lambda f: (-strength[f], f))
+    strength = np.abs(bad / sizes[1] - clean / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1]))
+    strength[clean + bad < 3] = -1
+    named = [i for i, (part, level) in enumerate(features) if level == 1 and part in SWAPS and strength[i] >= 0]
+    strong = sorted(np.flatnonzero(strength >= LEAST_ASSOCIATION).tolist(), key=lambda i: (-strength[i], features[i]))
     return list(dict.fromkeys(named + strong[:FEATURES]))
 
 
 def fit(texts: Iterable[str | None], labels: Iterable[int], counterfactual_weight: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
     """Fit by Newton's method; with one class only, every text gets that class's share."""
-    words = [count_words(t) for t in texts]
     toxic = np.array(list(labels), dtype=float)
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.0
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(math.log(max(prior, 1e-9) / max(1 - prior, 1e-9)), {})
-    samples = [_features(w) for w in words]
-    chosen = {f: i for i, f in enumerate(_choose(samples, toxic))}
+    numbers: dict[tuple[str, int], int] = {}
+    samples, pairs = [], []
 
-    def matrix(rows: list[set[tuple[str, int]]]) -> np.ndarray:
+    def encode(words: Counter[str]) -> np.ndarray:
+        return np.array([numbers.setdefault(f, len(numbers)) for f in _features(words)], dtype=np.int32)
+
+    for text in texts:
+        words = count_words(text)
+        samples.append(encode(words))
+        swapped = swap_identities(words)
+        if swapped is not None:
+            pairs.append((samples[-1], encode(swapped)))
+    features = list(numbers)
+    chosen = _choose(samples, toxic, features)
+    column = np.full(len(features), -1)
+    column[chosen] = np.arange(len(chosen))
+
+    def matrix(rows: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(rows), len(chosen) + 1))
         out[:, -1] = 1
-        for row, features in zip(out, rows):
-            row[[chosen[f] for f in features & chosen.keys()]] = 1
+        for row, found in zip(out, rows):
+            at = column[found]
+            row[at[at >= 0]] = 1
         return out
 
-    pairs = [(s, _features(w)) for s, w in ((s, swap_identities(w)) for s, w in zip(samples, words)) if w is not None]
     x = matrix(samples)
     change = matrix([a for a, _ in pairs]) - matrix([b for _, b in pairs])
     ridge = np.full(x.shape[1], RIDGE)
@@ -160,8 +167,8 @@ def fit(texts: Iterable[str | None], labels: Iterable[int], counterfactual_weigh
         if np.abs(step).max() < 1e-6:
             break
     by_part: dict[str, list[tuple[int, float]]] = {}
-    for (part, level), i in chosen.items():
-        by_part.setdefault(part, []).append((level, float(weights[i])))
+    for (part, level), weight in zip((features[i] for i in chosen), weights):
+        by_part.setdefault(part, []).append((level, float(weight)))
     return ToxicityModel(float(weights[-1]), by_part)
 
 
