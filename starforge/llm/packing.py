@@ -9,10 +9,12 @@ then find their places by joining the plan on their rank within their length.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from starforge.session import materialize
 
 CAPACITY = 1024
 END_ID = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLAN = "length long, first long, stop long, sequence long, offset long"
@@ -61,14 +63,23 @@ class WordTokenizer:
         words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
         if words is None:
             return self._encode([text])[0]
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
+        new = list(set(words).difference(self.known))
+        if new:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = list({w for w in words if w not in self.known})
+                new = list(set(words))
             self.known.update(zip(new, self._encode(new)))
-            return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that known words stay known.
+
+    Spark already runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -79,7 +90,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in chunks(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -170,6 +181,4 @@ def pack_query(spark: SparkSession, tables_dir: str, tokenizer_path: str | None
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
