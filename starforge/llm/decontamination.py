@@ -9,8 +9,9 @@ are verified by an alignment that stays inside the band.
 
 The benchmark is a stated set of passages: it is sent to the executors in
 blocks of at most ``BLOCK_BYTES``, and each block scans the documents once,
-without a shuffle. Characters are the bytes of the UTF-8 text with A-Z in
-lower case and white space runs as one space.
+without a shuffle. Texts are compared character by character, without regard
+to case in any script and with white space runs as one space. Only the q-grams
+see each character as one byte; the alignment undoes what that mixes up.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.text import chunks, text_bytes
+from starforge.llm.text import chunks
 
 Q = 8
 EDIT_RATE = 0.08
@@ -31,24 +32,24 @@ BLOCK_BYTES = 2_000_000
 
 _HITS = "doc_id long, item_id long, edits int, begin long"
 _FILTER_BITS = 22
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_FOLD[9:14] = 32
 
 
-def _normal(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Folded bytes with single spaces, and the new offsets."""
-    folded = _FOLD[data]
-    space = folded == 32
+def _normal(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the case-folded texts with single spaces, and the offsets of the rows; NULL is empty."""
+    texts = [(t or b"").decode("utf-8", "replace").casefold() for t in column.cast(pa.binary()).to_pylist()]
+    offsets = np.cumsum([0, *map(len, texts)])
+    folded = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")
+    space = (folded == 32) | (folded >= 9) & (folded <= 13)
+    folded = np.where(space, np.uint32(32), folded)
     keep = np.ones(len(folded), dtype=bool)
     keep[1:] = ~(space[1:] & space[:-1])
     keep[offsets[:-1][offsets[:-1] < len(folded)]] = True
     return folded[keep], np.concatenate(([0], np.cumsum(keep)))[offsets]
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The 8 bytes from every position on, as one number."""
-    grams = data.astype(np.uint64)
+def _grams(text: np.ndarray) -> np.ndarray:
+    """The 8 characters from every position on, a byte each, as one number."""
+    grams = (text ^ text >> 8 ^ text >> 16).astype(np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         grams = grams[:-step] | grams[step:] << np.uint64(8 * step)
     return grams
@@ -62,14 +63,14 @@ class Passages:
     """The q-grams of a block of passages, with what each passage needs to be found."""
 
     def __init__(self, item_ids: list[int], texts: list[str], edit_rate: float = EDIT_RATE):
-        data, offsets = _normal(*text_bytes(pa.array(texts, type=pa.string())))
-        self.items = [data[a:b].tobytes().strip() for a, b in zip(offsets, offsets[1:])]
+        data, offsets = _normal(pa.array([t.strip(" \t\n\v\f\r") for t in texts], type=pa.string()))
+        self.items = [data[a:b] for a, b in zip(offsets, offsets[1:])]
         known = [i for i, t in enumerate(self.items) if len(t) >= Q and item_ids[i] is not None]
         self.item_ids, self.items = [item_ids[i] for i in known], [self.items[i] for i in known]
         length = np.array([len(t) for t in self.items], dtype=np.int64)
         self.edits = np.minimum((length * edit_rate).astype(np.int64), (length - Q) // Q)
         self.least = length - Q + 1 - self.edits * Q
-        grams = [_grams(np.frombuffer(t, dtype=np.uint8)) for t in self.items]
+        grams = [_grams(t) for t in self.items]
         sizes = np.array([len(g) for g in grams], dtype=np.int64)
         owner = np.repeat(np.arange(len(grams)), sizes)
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -117,15 +118,15 @@ class Passages:
         passage, edits = self.items[item], int(self.edits[item])
         low, width = band * (edits + 1), 2 * (edits + 1) + 2 * edits
         start = low - edits
-        exact = text[max(0, start) : max(0, start) + len(passage) + width].tobytes().find(passage)
-        if exact >= 0:
-            return 0, max(0, start) + exact
-        padded = np.zeros(len(passage) + width, dtype=np.uint8)
+        exact = text[max(0, start) : max(0, start) + len(passage) + width].tobytes().find(passage.tobytes())
+        if exact >= 0 and exact % text.itemsize == 0:
+            return 0, max(0, start) + exact // text.itemsize
+        padded = np.zeros(len(passage) + width, dtype=text.dtype)
         source = text[max(0, start) : max(0, start + len(padded))]
         padded[max(0, -start) : max(0, -start) + len(source)] = source
         steps = np.arange(width)
         cost = np.zeros(width, dtype=np.int64)
-        for i, char in enumerate(passage):
+        for i, char in enumerate(passage.tolist()):
             change = cost + (padded[i : i + width] != char)
             change[:-1] = np.minimum(change[:-1], cost[1:] + 1)
             cost = np.minimum.accumulate(change - steps) + steps
@@ -144,7 +145,7 @@ def _blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[Passages]:
 
 
 def _scanner(passages: Passages) -> Callable[[pa.RecordBatch], list[tuple[int, int, int, int]]]:
-    return lambda batch: passages.find(*_normal(*text_bytes(batch.column("text"))))
+    return lambda batch: passages.find(*_normal(batch.column("text")))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:

@@ -31,3 +31,24 @@ def test_finds_exact_and_edited_passages(spark):
     assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [1, 4, 5, 6]
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 == find_leaks(docs.limit(0), benchmark).count()
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_letter_case_costs_no_edits_in_any_script(spark):
+    # Made-up passages, most of whose letters are not ASCII.
+    items = [
+        (1, "Schöne Füße hören über äußerst süße Größen, während müde Bären gähnen"),
+        (2, "ο σοφός γέρος είδε τους μικρούς δρόμους της παλιάς πόλης"),
+        (3, "быстрая лиса прыгает через ленивую собаку у старого дома"),
+    ]
+    docs = spark.createDataFrame([(i, f"«Ñ» {text.upper()} é", None) for i, text in items], DOCS)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect()) == [(i, i, 0) for i, _ in items]
+    assert drop_leaks(docs, benchmark).count() == 0
+
+
+def test_an_edit_is_a_character_whatever_its_bytes(spark):
+    # Made up for the test: 4 of 56 letters are replaced by letters of two and three bytes.
+    passage = "the quick brown fox jumps over the lazy dog near old mill"
+    edited = passage.replace("q", "é").replace("j", "ж").replace("z", "€").replace("mill", "mi€l")
+    docs, benchmark = spark.createDataFrame([(1, edited, None)], DOCS), spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert [r.edits for r in find_leaks(docs, benchmark).collect()] == [4]
