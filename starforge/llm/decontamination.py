@@ -62,10 +62,10 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 class Passages:
     """The q-grams of a block of passages, with what each passage needs to be found."""
 
-    def __init__(self, item_ids: list[int], texts: list[str], edit_rate: float = EDIT_RATE):
+    def __init__(self, item_ids: list[int | None], texts: list[str], edit_rate: float = EDIT_RATE):
         data, offsets = _normal(pa.array([t.strip(" \t\n\v\f\r") for t in texts], type=pa.string()))
         self.items = [data[a:b] for a, b in zip(offsets, offsets[1:])]
-        known = [i for i, t in enumerate(self.items) if len(t) >= Q and item_ids[i] is not None]
+        known = [i for i, t in enumerate(self.items) if len(t) >= Q]
         self.item_ids, self.items = [item_ids[i] for i in known], [self.items[i] for i in known]
         length = np.array([len(t) for t in self.items], dtype=np.int64)
         self.edits = np.minimum((length * edit_rate).astype(np.int64), (length - Q) // Q)
@@ -154,8 +154,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = ED
     ``edits`` is the fewest single-character edits between the passage and the
     document's text, at most ``edit_rate`` of the passage's length, and
     ``begin`` is about where it starts in the folded text. Passages of fewer
-    than 8 characters and NULL texts match nothing. Repeated rows are
-    reported one by one; empty tables give no rows.
+    than 8 characters and NULL texts match nothing. Passages without an
+    item_id are reported with a NULL item_id. Repeated rows are reported one
+    by one; empty tables give no rows.
     """
 
     def scan(passages: Passages) -> DataFrame:

@@ -52,3 +52,11 @@ def test_an_edit_is_a_character_whatever_its_bytes(spark):
     edited = passage.replace("q", "é").replace("j", "ж").replace("z", "€").replace("mill", "mi€l")
     docs, benchmark = spark.createDataFrame([(1, edited, None)], DOCS), spark.createDataFrame([(1, passage)], "item_id long, text string")
     assert [r.edits for r in find_leaks(docs, benchmark).collect()] == [4]
+
+
+def test_passages_without_an_id_are_found(spark):
+    passage = "a passage of the benchmark that has no number"
+    docs = spark.createDataFrame([(1, f"before {passage} after", None), (2, "nothing of it", None)], DOCS)
+    benchmark = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect()] == [(1, None, 0)]
+    assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [2]
