@@ -42,8 +42,8 @@ def _base32(digest: Column) -> Column:
     return F.translate(F.concat(*parts), _HEX_DIGITS, _BASE32_DIGITS)
 
 
-def _record_id(kind: str, page: Column) -> Column:
-    digest = F.md5(F.concat(F.lit(kind + ":"), page.cast("string")).cast("binary"))
+def _record_id(kind: str, key: Column) -> Column:
+    digest = F.md5(F.concat(F.lit(kind + ":"), key.cast("string")).cast("binary"))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -64,7 +64,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one
     with the largest page_id has the response and the others revisit it. A
     NULL html is an empty payload, a NULL url an empty one; line breaks in a
-    url become spaces. Columns other than page_id, url and html are ignored.
+    url become spaces. A page without a page_id is identified by its url and
+    payload instead, and its metadata is empty. Columns other than page_id, url
+    and html are ignored.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -80,12 +82,13 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
     )
     known = rows.join(latest, "digest", "left")
     page, url, digest = F.col("page_id"), F.col("url"), F.concat(F.lit("\r\nWARC-Payload-Digest: sha1:"), _base32(F.col("digest")))
-    revisits = F.coalesce(F.col("latest_id") != page, F.lit(False))
-    response_id = _record_id("response", page)
+    revisits = F.col("latest_id").isNotNull() & ~F.col("latest_id").eqNullSafe(page)
+    key = F.coalesce(page.cast("string"), F.concat(F.col("digest"), F.lit(" "), url))
+    response_id = _record_id("response", key)
     together = F.concat(F.lit("\r\nWARC-Concurrent-To: "), response_id)
     refers = F.when(revisits, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_id("response", F.col("latest_id")))).otherwise("")
     request = _record(
-        F.lit("request"), _record_id("request", page), url, [together], "application/http; msgtype=request", F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1\r\n\r\n"))
+        F.lit("request"), _record_id("request", key), url, [together], "application/http; msgtype=request", F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1\r\n\r\n"))
     )
     response = _record(
         F.when(revisits, "revisit").otherwise("response"),
@@ -95,9 +98,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
         "application/http; msgtype=response",
         F.concat(F.lit(_HTTP), F.when(revisits, "").otherwise(F.col("html"))),
     )
-    metadata = _record(
-        F.lit("metadata"), _record_id("metadata", page), url, [together], "application/warc-fields", F.concat(F.lit("page-id: "), page.cast("string"), F.lit("\r\n"))
-    )
+    fields = F.coalesce(F.concat(F.lit("page-id: "), page.cast("string"), F.lit("\r\n")), F.lit(""))
+    metadata = _record(F.lit("metadata"), _record_id("metadata", key), url, [together], "application/warc-fields", fields)
     records = known.select(F.explode(F.array(request, response, metadata)).alias("value"))
     records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
 
@@ -183,10 +185,10 @@ def archive_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and tell what each page's capture holds."""
     folder = run_folder(spark, "archives")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
-    page_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).cast("long")
+    page_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1)
     captures = materialize(
         assemble_captures(spark, folder, payloads=False).select(
-            page_id.alias("page_id"),
+            F.nullif(page_id, F.lit("")).cast("long").alias("page_id"),
             "response.record_id",
             "response.payload_bytes",
             "response.payload_digest",

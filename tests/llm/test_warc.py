@@ -38,3 +38,11 @@ def test_captures_hold_all_three_records(spark, scratch):
 def test_no_pages(spark, scratch):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     assert archive_query(spark, scratch).count() == 0
+
+
+def test_pages_without_an_id_are_kept(spark, scratch):
+    rows = [(None, "http://a/", "one"), (None, "http://b/", "two"), (None, "http://c/", "same"), (7, "http://d/", "same")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in archive_query(spark, scratch).collect()}
+    one, two, same = (b32encode(hashlib.sha1(t).digest()).decode() for t in (b"one", b"two", b"same"))
+    assert found == {(None, one, "response", None), (None, two, "response", None), (None, same, "revisit", 7), (7, same, "response", None)}
