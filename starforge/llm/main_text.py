@@ -31,12 +31,18 @@ from starforge.llm.text import chunks
 TRAINING_PAGES = 800
 SEED = 11
 
+# Elements of formulas, and those among them that repeat the formula in another notation and are not shown.
+MATH = frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml".split()
+)
+ANNOTATIONS = frozenset(("annotation", "annotation-xml"))
 # Elements that are part of a line of text; all others begin and end a block.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = MATH | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text of the page.
-SILENT = frozenset("head title script style noscript template svg math iframe object canvas audio video button select option textarea datalist".split())
+SILENT = frozenset("head title script style noscript template svg iframe object canvas audio video button select option textarea datalist".split())
 # Elements that end when another of their kind begins in the same parent.
 SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 LISTS = frozenset("ul ol dl table select".split())
@@ -61,6 +67,7 @@ class _Tree(HTMLParser):
         self._run: list[str] = []
         self._links = 0
         self._in_link = False
+        self._in_annotation = False
 
     def _add(self, names: tuple[str, ...], text: str = "", linked: int = 0, main: str | None = None, silent: bool = False) -> None:
         self.parents.append(self._open[-1][1] if self._open else -1)
@@ -96,9 +103,11 @@ class _Tree(HTMLParser):
                 self._run.append(" ")
             elif tag == "a":
                 self._in_link = True
+            elif tag in ANNOTATIONS:
+                self._in_annotation = True
             return
         self._flush()
-        self._in_link = False
+        self._in_link = self._in_annotation = False
         if self._open and self._open[-1][0] == "p":
             self._close(1)
         if tag in SIBLINGS:
@@ -117,13 +126,15 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        elif tag in ANNOTATIONS or tag == "math":
+            self._in_annotation = False
         if tag in INLINE and tag != "ins":
             return
         self._flush()
         self._end_open((tag,), frozenset())
 
     def handle_data(self, data: str) -> None:
-        if self._open and self._open[-1][0] in ("script", "style"):
+        if self._in_annotation or self._open and self._open[-1][0] in ("script", "style"):
             return
         self._run.append(data)
         if self._in_link:
@@ -261,9 +272,10 @@ def extract_main_text(pages: DataFrame, reader: PageReader) -> DataFrame:
     """(page_id, url, text, n_chars) of every page.
 
     Character references are decoded and white space inside a block becomes
-    one space. A NULL or empty html, and a page without an article, give an
-    empty text; repeated rows are read one by one; no rows give no rows; other
-    columns are ignored.
+    one space. A formula gives the text of its elements, as part of its line.
+    A NULL or empty html, and a page without an article, give an empty text;
+    repeated rows are read one by one; no rows give no rows; other columns are
+    ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

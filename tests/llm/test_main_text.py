@@ -43,3 +43,9 @@ def test_unseen_layouts(reader):
     assert (forest.chars * (kept == main)).sum() > 0.95 * forest.chars.sum()
     above = forest.parent[kept]
     assert kept[above].all()
+
+
+def test_formulas_stay_in_their_line(reader):
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation>E=mc^2</annotation></semantics></math>"
+    page = PAGE.replace("<p>Ti.", f"<p>Energy is {formula} at rest.<p>Ti.")
+    assert reader.read([page]) == ["Fish & chips\nFirst one goes on.\nSecond <b> one.\nEnergy is E=mc2 at rest.\nTi."]
