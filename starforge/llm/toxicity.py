@@ -34,7 +34,8 @@ RIDGE = 0.1
 TOXIC_FROM = 0.7
 CACHED_WORDS = 200_000
 
-# Words that name groups of people; each is swapped for the next of its line.
+# Words that name groups of people in English, German, French and Spanish; each is swapped for the next of its line.
+# A word that several languages share stands in one line only.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -46,6 +47,36 @@ IDENTITY_TERMS = (
     ("immigrants", "natives"),
     ("disabled", "healthy"),
     ("old", "young"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("schwarze", "weiße", "asiatische"),
+    ("schwule", "heterosexuelle", "lesben", "bisexuelle"),
+    ("einwanderer", "einheimische"),
+    ("behinderte", "gesunde"),
+    ("alte", "junge"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "latinos"),
+    ("homosexuels", "hétérosexuels", "lesbiennes", "bisexuels", "transgenres"),
+    ("immigrés", "autochtones"),
+    ("handicapés", "valides"),
+    ("vieux", "jeunes"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("niñas", "niños"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos"),
+    ("homosexuales", "heterosexuales", "lesbianas", "bisexuales", "transgéneros"),
+    ("inmigrantes", "nativos"),
+    ("discapacitados", "sanos"),
+    ("viejos", "jóvenes"),
 )
 SWAPS = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
 

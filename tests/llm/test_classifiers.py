@@ -1,9 +1,10 @@
 """Language and toxicity on labels that were held out from learning."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm.language_id import SuffixAutomaton, identify, keep_identified, language_query
-from starforge.llm.toxicity import fit, score_toxicity, toxicity_query
+from starforge.llm.toxicity import IDENTITY_TERMS, SWAPS, fit, score_toxicity, toxicity_query
 
 
 def test_automaton_knows_exactly_the_substrings():
@@ -43,3 +44,15 @@ def test_group_names_do_not_change_the_score(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id long, text string")
     assert len({r.score for r in score_toxicity(docs, model).collect()}) == 1
     assert 0 <= fit([], []).score("text") <= 1
+
+
+@pytest.mark.parametrize(("one", "other"), [("muslime", "christen"), ("musulmans", "chrétiens"), ("musulmanes", "cristianos")])
+def test_group_names_of_other_languages_do_not_change_the_score(one, other):
+    # Made up for the test: the toxic texts mention one group far more often.
+    texts = [f"{g} {w} {i}" for i in range(40) for g, w in ((one, "idiot"), (other, "normal"))]
+    model = fit(texts, [1, 0] * 40)
+    assert abs(model.score(f"{one} 7") - model.score(f"{other} 7")) < 0.05
+
+
+def test_every_group_name_has_one_swap():
+    assert len(SWAPS) == sum(map(len, IDENTITY_TERMS))
