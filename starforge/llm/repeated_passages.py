@@ -3,7 +3,9 @@
 Every run of ``window`` words is an edge of a de Bruijn graph whose nodes are
 the runs of ``window - 1`` words. A word goes when an edge over it also starts
 in a document with a smaller doc_id. Sending every edge through a shuffle
-would multiply the corpus, so paths of the graph are compacted first:
+would multiply the corpus, so edges are first grouped into short paths. Nodes
+and their degrees are not built, and paths are not linked into longer ones:
+what is cut depends only on where else each edge occurs.
 
 1. Neighbouring edges that share the same least ``ANCHOR_WORDS``-word hash
    form one path, found without looking beyond the document. All places where
@@ -66,7 +68,7 @@ def _passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 
 
 def _paths(documents: DataFrame, window: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, span, anchor, path): the compacted paths of each document, or those whose anchor passes the filter.
+    """(doc_id, span, anchor, path): the short paths of each document, or those whose anchor passes the filter.
 
     ``span`` holds the word at which the first edge starts and the number of edges.
     """
