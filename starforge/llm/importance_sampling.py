@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from starforge.llm.text import chunks, text_bytes, word_bounds
 from starforge.operators.keys import surrogate_keys
+from starforge.session import materialize
 
 BUCKETS = 10_000
 MIN_WORDS = 20
 PERCENT = 25
 SEED = 7
 
-BLOCK_WORDS = 1 << 17
+BLOCK_WORDS = 1 << 18
 
 # What a byte counts as: a digit, a letter with A-Z in lower case, any byte of a non-ASCII character, or a space.
 _READ_AS = np.full(256, ord(" "), dtype=np.uint8)
@@ -190,7 +191,8 @@ def resample(
     share = (F.conv(digits, 16, 10).cast("long") + F.lit(0.5)) / F.lit(4294967296.0)
     noise = F.floor(F.lit(-1000.0) * F.log(-F.log(share)))
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("_eligible", F.col("n_words") >= min_words)
-    placed = surrogate_keys(scored, "rank", [F.col("_eligible").desc(), F.col("score").desc(), "doc_id"])
+    # Numbering reads its rows twice, so the texts are weighed before it.
+    placed = surrogate_keys(materialize(scored), "rank", [F.col("_eligible").desc(), F.col("score").desc(), "doc_id"])
     drawn = placed.where("_eligible").count() * percent // 100
     return placed.select("doc_id", "n_words", "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
 
