@@ -16,12 +16,12 @@ see each character as one byte; the alignment undoes what that mixes up.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.text import chunks
@@ -29,6 +29,7 @@ from starforge.llm.text import chunks
 Q = 8
 EDIT_RATE = 0.08
 BLOCK_BYTES = 2_000_000
+MATCHES = 1 << 20
 
 _HITS = "doc_id long, item_id long, edits int, begin long"
 _FILTER_BITS = 22
@@ -55,6 +56,14 @@ def _grams(text: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of ``keys`` in order, and the sum of the counts of each."""
+    order = np.lexsort(keys[::-1])
+    keys = keys[:, order]
+    opens = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+    return keys[:, opens], np.add.reduceat(counts[order], opens)
+
+
 def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
@@ -94,18 +103,20 @@ class Passages:
         whole = where + Q <= offsets[row + 1]
         where, at, row = where[whole], at[whole], row[whole]
         times = self.count[at]
-        posting = np.repeat(self.first[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.owner[posting]
-        diagonal = np.repeat(where - offsets[row], times) - self.place[posting]
-        width = self.edits[item] + 1
-        band = diagonal // width
-        row = np.repeat(row, times)
-        keys = np.concatenate([np.stack([row, item, b]) for b in (band, band - 1)], axis=1)
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        opens = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if keys.shape[1] else np.zeros(0, dtype=np.int64)
-        shared = np.diff(np.append(opens, keys.shape[1]))
-        dense = opens[shared >= self.least[keys[1, opens]]]
+        keys, shared = np.zeros((3, 0), dtype=np.int64), np.zeros(0, dtype=np.int64)
+        done = 0
+        while done < len(where):
+            # A text may repeat what a passage repeats, so matches are counted a bounded number at a time.
+            upto = done + max(1, int(np.searchsorted(np.cumsum(times[done : done + MATCHES]), MATCHES, side="right")))
+            some = slice(done, upto)
+            posting = np.repeat(self.first[at[some]] - np.cumsum(times[some]) + times[some], times[some]) + np.arange(times[some].sum())
+            item = self.owner[posting]
+            diagonal = np.repeat(where[some] - offsets[row[some]], times[some]) - self.place[posting]
+            band = diagonal // (self.edits[item] + 1)
+            met = np.stack([np.repeat(row[some], times[some]), item, band])
+            keys, shared = _sums(np.concatenate([keys, met, met - [[0], [0], [1]]], axis=1), np.concatenate([shared, np.ones(2 * len(item), dtype=np.int64)]))
+            done = upto
+        dense = np.flatnonzero(shared >= self.least[keys[1]])
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for row_, item_, band_ in keys[:, dense].T.tolist():
             found = self._align(data[offsets[row_] : offsets[row_ + 1]], item_, band_)
@@ -144,10 +155,6 @@ def _blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[Passages]:
         yield Passages([r[0] for r in rows], [r[1] or "" for r in rows], edit_rate)
 
 
-def _scanner(passages: Passages) -> Callable[[pa.RecordBatch], list[tuple[int, int, int, int]]]:
-    return lambda batch: passages.find(*_normal(batch.column("text")))
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
     """(doc_id, item_id, edits, begin): every benchmark passage that a document holds.
 
@@ -160,11 +167,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = ED
     """
 
     def scan(passages: Passages) -> DataFrame:
-        find = _scanner(passages)
-
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text"):
-                found = find(batch)
+                found = passages.find(*_normal(batch.column("text")))
                 ids = batch.column("doc_id").to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -185,19 +190,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = ED
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark passage."""
 
-    def keep(passages: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        find = _scanner(passages)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunks(batches, "text"):
-                clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[row for row, _, _, _ in find(batch)]] = False
-                yield batch.filter(pa.array(clean))
+    def clean(passages: Passages) -> Column:
+        # Only the texts go to Python, and only the answer comes back.
+        @F.arrow_udf("boolean")
+        def without(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                found = [np.ones(0, dtype=bool)]
+                for part in chunks([pa.record_batch([texts], names=["text"])], "text"):
+                    found.append(np.ones(part.num_rows, dtype=bool))
+                    found[-1][[hit[0] for hit in passages.find(*_normal(part.column("text")))]] = False
+                yield pa.array(np.concatenate(found))
 
-        return run
+        return without(F.col("text").cast("string"))
 
     for passages in _blocks(benchmark, edit_rate):
-        documents = documents.mapInArrow(keep(passages), documents.schema)
+        documents = documents.where(clean(passages))
     return documents
 
 

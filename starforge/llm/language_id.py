@@ -1,34 +1,32 @@
 """Identify a document's language by how few known phrases it takes to write it.
 
 For each language, a suffix automaton of labelled text recognises every
-substring of that text. A document's words are parsed greedily into the
-longest phrases each automaton knows. The number of phrases, weighted by the
-logarithm of the reference text's length, estimates the cross-entropy with
-that language; the language with the lowest estimate wins.
-
-The references are bounded: ``SAMPLE_DOCUMENTS`` labelled documents for each
-language, of which ``REFERENCE_CHARS`` characters of different words are used.
-Phrases end with their word, so each different word is parsed only once.
+substring of that text. A document is parsed greedily into the longest phrases
+that each automaton knows. The number of phrases, weighted by the logarithm of
+the reference text's length, estimates the cross-entropy with that language;
+the language with the lowest estimate wins.
+
+Texts are read as words in lower case with single spaces between them. The
+references are the whole texts of up to ``SAMPLE_DOCUMENTS`` labelled
+documents for each language, those of at most ``SAMPLE_CHARS`` characters
+first.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.text import chunks
+from starforge.llm.text import chunks, held
 
 UNKNOWN = "und"
-SAMPLE_DOCUMENTS = 60
-REFERENCE_CHARS = 30_000
-CACHED_WORDS = 200_000
+SAMPLE_DOCUMENTS = 20
+SAMPLE_CHARS = 4_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -42,86 +40,79 @@ class SuffixAutomaton:
     """Recognises every substring of a text."""
 
     def __init__(self, text: str):
-        self.size = len(text)
-        self.next: list[dict[str, int]] = [{}]
+        follow: list[dict[str, int]] = [{}]
         link, length, last = [-1], [0], 0
         for char in text:
-            state = len(self.next)
-            self.next.append({})
+            state = len(follow)
+            follow.append({})
             length.append(length[last] + 1)
             link.append(0)
             at = last
-            while at >= 0 and char not in self.next[at]:
-                self.next[at][char] = state
+            while at >= 0 and char not in follow[at]:
+                follow[at][char] = state
                 at = link[at]
             if at >= 0:
-                target = self.next[at][char]
+                target = follow[at][char]
                 if length[at] + 1 == length[target]:
                     link[state] = target
                 else:
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[target]))
+                    copy = len(follow)
+                    follow.append(dict(follow[target]))
                     length.append(length[at] + 1)
                     link.append(link[target])
-                    while at >= 0 and self.next[at].get(char) == target:
-                        self.next[at][char] = copy
+                    while at >= 0 and follow[at].get(char) == target:
+                        follow[at][char] = copy
                         at = link[at]
                     link[target] = link[state] = copy
             last = state
-
-    def phrases(self, word: str) -> int:
-        """Number of longest known phrases that spell the word; an unknown character is a phrase of its own."""
-        follow, start = self.next, self.next[0]
-        state, count = start, 0
-        fresh = True
-        for char in word:
-            to = state.get(char)
-            if to is None or fresh:
+        # From here on a state is the map from its next characters to the states they lead to.
+        for steps in follow:
+            steps.update({char: follow[to] for char, to in steps.items()})
+        self.start = follow[0]
+
+    def phrases(self, text: str) -> int:
+        """Number of longest known phrases that spell the text; an unknown character is a phrase of its own."""
+        start, nowhere = self.start, {}
+        state, count = nowhere, 0
+        for char in text:
+            state = state.get(char)
+            if state is None:
                 count += 1
-                to = start.get(char)
-                fresh = to is None
-                state = start if fresh else follow[to]
-            else:
-                state = follow[to]
+                state = start.get(char, nowhere)
         return count
 
 
-@lru_cache(maxsize=4)
-def _automata(references: tuple[tuple[str, str], ...]) -> tuple[list[str], list[SuffixAutomaton], dict[str, tuple[float, ...]]]:
-    return [name for name, _ in references], [SuffixAutomaton(text) for _, text in references], {}
+def letters(text: str | None) -> str:
+    """The words of a text in lower case, one space apart; signs such as fractions are no letters."""
+    words = " ".join(_WORD.findall(text.lower())) if text else ""
+    if words and not words.replace(" ", "").isalpha():
+        words = " ".join("".join(c if c.isalpha() or c == " " else "" for c in words).split())
+    return words
+
+
+def _automata(references: tuple[tuple[str, str], ...]) -> list[tuple[str, float, SuffixAutomaton]]:
+    return held(references, lambda: [(name, math.log2(len(text) + 2), SuffixAutomaton(text)) for name, text in references])
 
 
 def identify(text: str | None, references: tuple[tuple[str, str], ...]) -> tuple[str, float]:
     """The language of a text and how clearly it wins, from 0.5 to 1; ``und`` and 0 without letters."""
-    words = Counter(_WORD.findall(text.lower())) if text else None
+    words = letters(text)
     if not words or not references:
         return UNKNOWN, 0.0
-    names, automata, known = _automata(references)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    costs = [0.0] * len(names)
-    weights = [math.log2(a.size + 2) for a in automata]
-    for word, times in words.items():
-        cost = known.get(word)
-        if cost is None:
-            cost = known[word] = tuple(a.phrases(f" {word} ") * w for a, w in zip(automata, weights))
-        for i, c in enumerate(cost):
-            costs[i] += times * c
-    best = min(range(len(costs)), key=costs.__getitem__)
-    second = min((c for i, c in enumerate(costs) if i != best), default=math.inf)
-    return names[best], 1.0 if second == math.inf else second / (second + costs[best])
-
-
-def learn_references(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, chars: int = REFERENCE_CHARS) -> tuple[tuple[str, str], ...]:
-    """(language, reference text) from labelled documents outside the held-out part."""
+    costs = sorted((automaton.phrases(f" {words} ") * weight, name) for name, weight, automaton in _automata(references))
+    return costs[0][1], costs[1][0] / (costs[0][0] + costs[1][0]) if len(costs) > 1 else 1.0
+
+
+def learn_references(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
+    """(language, reference text) from ``sample`` labelled documents of each language outside the held-out part."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang", F.row_number().over(order).alias("_place")).where(F.col("_place") <= sample)
-    ids = [r["doc_id"] for r in chosen.select("doc_id").collect()]
-    words: dict[str, dict[str, None]] = {}
-    for row in labelled.where(F.col("doc_id").isin(ids)).select("lang", "text", "doc_id").orderBy("doc_id").toLocalIterator():
-        words.setdefault(row["lang"], {}).update(dict.fromkeys(_WORD.findall(row["text"].lower())))
-    return tuple((lang, f" {' '.join(words[lang])} "[:chars]) for lang in sorted(words))
+    order = Window.partitionBy("lang").orderBy("_long", F.xxhash64("doc_id"), "doc_id")
+    chosen = labelled.select("doc_id", "lang", (F.length("text") > chars).alias("_long")).withColumn("_place", F.row_number().over(order))
+    ids = [r["doc_id"] for r in chosen.where(F.col("_place") <= sample).select("doc_id").collect()]
+    texts: dict[str, list[str]] = {}
+    for row in labelled.where(F.col("doc_id").isin(ids)).select("lang", "text", "doc_id").orderBy("doc_id", "text").toLocalIterator():
+        texts.setdefault(row["lang"], []).append(letters(row["text"]))
+    return tuple((lang, f" {' '.join(texts[lang])} ") for lang in sorted(texts))
 
 
 def identify_languages(documents: DataFrame, references: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -150,11 +141,13 @@ def keep_identified(documents: DataFrame, references: tuple[tuple[str, str], ...
     if not references:
         return documents
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            yield batch.filter(pa.array([identify(t, references)[0] != UNKNOWN for t in batch.column("text").to_pylist()], type=pa.bool_()))
+    # Only the texts go to Python, and only the answer comes back.
+    @F.arrow_udf("boolean")
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array((identify(t.as_py(), references)[0] != UNKNOWN for t in texts), type=pa.bool_())
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.where(identified(F.col("text").cast("string")))
 
 
 def language_query(spark: SparkSession, tables_dir: str) -> DataFrame:

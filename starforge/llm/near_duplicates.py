@@ -142,9 +142,9 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
     chosen = near_duplicates(documents).groupBy("component").agg(first).select("first.doc_id", "first.digest")
-    rows = documents.withColumn("_digest", F.xxhash64(F.col("text").cast("string")))
-    same = rows["doc_id"].eqNullSafe(chosen["doc_id"]) & (rows["_digest"] == chosen["digest"])
-    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text_digest"))
+    same = F.col("id").eqNullSafe(chosen["doc_id"]) & (F.col("text_digest") == chosen["digest"])
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "text_digest"]).select("row.*")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

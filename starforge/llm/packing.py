@@ -14,7 +14,6 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.ranks import bucket_count, number_rows
-from starforge.llm.text import chunks
+from starforge.llm.text import chunks, held
 from starforge.session import materialize
 
 CAPACITY = 1024
@@ -72,14 +71,13 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for all tasks of a Python worker, so that known words stay known.
 
     Spark already runs a task per core, so the tokenizer starts no threads of its own.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(path)
+    return held(path, lambda: WordTokenizer(path))
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:

@@ -7,7 +7,8 @@ step, so the hash of any run of words costs the same whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,19 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+_held: list[Any] = [None, None]
+
+
+def held(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` gives, kept for all tasks of a Python worker until one asks for another ``key``.
+
+    Workers outlive their operator, so a single place keeps the models of one
+    from adding to those of the next.
+    """
+    if _held[0] != key:
+        _held[:] = None, None
+        _held[:] = key, build()
+    return _held[1]
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

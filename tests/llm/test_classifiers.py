@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm.language_id import SuffixAutomaton, identify, keep_identified, language_query
+from starforge.llm.language_id import SuffixAutomaton, identify, keep_identified, language_query, learn_references
 from starforge.llm.toxicity import IDENTITY_TERMS, SWAPS, fit, score_toxicity, toxicity_query
 
 
 def test_automaton_knows_exactly_the_substrings():
     automaton = SuffixAutomaton("abcabd")
     assert [automaton.phrases(w) for w in ("abd", "cab", "abab", "zz", "azb", "")] == [1, 1, 2, 2, 3, 0]
+    assert automaton.phrases("abcabdabca") == 2
 
 
 def test_language_of_held_out_documents(spark, data_root):
@@ -25,6 +26,14 @@ def test_documents_without_letters_go(spark):
     assert [r.doc_id for r in keep_identified(docs, references).collect()] == [1]
     assert identify("das", references)[0] == "b" and identify(None, references) == ("und", 0.0)
     assert keep_identified(docs, ()).count() == 4
+    # Signs that only look like letters do not give a text a language.
+    assert identify("½ ²", references) == ("und", 0.0) and identify("½ das", references)[0] == "b"
+
+
+def test_references_are_whole_texts(spark):
+    rows = [(i, "a", f"text {chr(97 + i)} {'word ' * 3000}end") for i in range(9)] + [(20, "a", "short"), (21, "b", None), (22, None, "none")]
+    references = dict(learn_references(spark.createDataFrame(rows, "doc_id long, lang string, text string"), sample=3))
+    assert list(references) == ["a"] and references["a"].count(" end ") >= 2 and references["a"].count("word") == 3000 * references["a"].count(" end ")
 
 
 def test_toxicity_of_held_out_documents(spark, data_root):

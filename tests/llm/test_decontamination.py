@@ -60,3 +60,12 @@ def test_passages_without_an_id_are_found(spark):
     benchmark = spark.createDataFrame([(None, passage)], "item_id long, text string")
     assert [(r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect()] == [(1, None, 0)]
     assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [2]
+
+
+def test_long_runs_of_one_character(spark):
+    """A passage with a row of underscores and a text that is nothing else match everywhere, in bounded memory."""
+    passage = "fill in: " + "_" * 40 + " and then sign here"
+    docs = spark.createDataFrame([(1, "_" * 100_000), (2, "x " + passage.upper())], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()] == [(2, 5)]
+    assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [1]

@@ -82,3 +82,9 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert fingerprints(empty).count() == near_duplicates(empty).count() == keep_one_per_group(empty).count() == 0
     assert near_duplicates(empty.withColumn("digest", F.lit(1))).columns[0] == "doc_id"
+
+
+def test_kept_documents_keep_all_their_columns(spark):
+    rows = [(1, "one two three four five", 8, 9), (2, "one two three four five", 7, 6)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, _digest int, id int"))
+    assert kept.columns == ["doc_id", "text", "_digest", "id"] and [tuple(r) for r in kept.collect()] == rows[:1]
