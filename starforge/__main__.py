@@ -45,8 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session() if args.local else SparkSession.builder.appName("starforge").getOrCreate()
     if args.job == "merge":
         feed = spark.read.schema(struct(SALES_CHANGES)).parquet(args.changes)
-        applied, rejected = changes.apply_sales_changes(TableStore(spark, args.root), feed, loads.new_run_id())
-        result = loads.audit_frame(spark, [applied, rejected])
+        result = loads.audit_frame(spark, changes.apply_sales_changes(TableStore(spark, args.root), feed, loads.new_run_id()))
     elif args.job == "stream":
         streams.stream_sales_changes(spark, args.landing, args.state)
         result = TableStore(spark, args.state).log().select("run_id", "table_name", "row_count", "status")

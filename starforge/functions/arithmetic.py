@@ -31,11 +31,22 @@ def int_mean(col) -> Column:
 
 
 def round_half_away(col, places: int) -> Column:
-    """Round a double to ``places`` decimals, halves away from zero.
+    """Round a computed double to ``places`` decimals, halves away from zero.
 
-    ``sign(x) * floor(|x| * 10^n + 0.5) / 10^n`` evaluated in doubles, which
-    gives the same answer in every engine that follows IEEE arithmetic.
+    A half such as 0.55 has no exact double, and a computed mean may lie just
+    below it. Values are therefore first read to nine more decimals, as a
+    decimal number, and that is rounded.
     """
-    scale = float(10**places)
-    x = as_column(col).cast("double")
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
+    exact = as_column(col).cast("double").cast(f"decimal(38,{places + 9})")
+    return F.round(exact, places).cast("double")
+
+
+def round_ratio(numerator, denominator, places: int) -> Column:
+    """``numerator / denominator`` of whole numbers, rounded to ``places`` decimals with halves away from zero; NULL for a zero divisor.
+
+    Computed in whole numbers, so the rounding is right however close to a half the ratio is.
+    """
+    n, d = as_column(numerator).cast("decimal(19,0)"), F.nullif(as_column(denominator).cast("decimal(19,0)"), F.lit(0))
+    doubled = F.abs(n) * F.lit(2 * 10**places) + F.abs(d)
+    steps = F.call_function("div", doubled, F.abs(d) * F.lit(2))
+    return F.signum(n) * F.signum(d) * steps.cast("double") / F.lit(float(10**places))

@@ -47,6 +47,18 @@ def last_change_per_key(valid: DataFrame, keys: Sequence[str], change_id: str =
     return latest.select(*keys, "_last.*")
 
 
+def unapplied(latest: DataFrame, applied: DataFrame, keys: Sequence[str], change_id: str = "change_id") -> DataFrame:
+    """The rows of ``latest`` that are newer than what ``applied`` says of their key.
+
+    Both hold one row per key. A change that arrives after a later one of its
+    key, deletes included, is left out, and so is one that was applied before.
+    """
+    seen = applied.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col(change_id).alias("_seen"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    newer = F.col("_seen").isNull() | (F.col(change_id) > F.col("_seen"))
+    return latest.join(seen, same, "left").where(newer).select(*latest.columns)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -60,7 +72,6 @@ def apply_changes(
     latest: DataFrame,
     keys: Sequence[str],
     upsert_rows: DataFrame,
-    op: str = "op",
     max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Remove every row whose key has a change, then add the upserted rows.

@@ -73,10 +73,11 @@ def validity_end(raw_key: str, start: str, tiebreak: str) -> Column:
 
 def repaired_sales(amount: str, qty: str, price: str) -> Column:
     """Sales amount: ``qty * |price|`` when the amount is NULL, not positive or
-    differs from it; a comparison with NULL is not a difference."""
+    differs from it; a comparison with NULL is not a difference. A product
+    that does not fit the amount's type gives NULL."""
     s, q, p = F.col(amount), F.col(qty), F.col(price)
-    expected = q * F.abs(p)
-    return F.when(s.isNull() | (s <= 0) | (s != expected), expected).otherwise(s)
+    expected = q.cast("bigint") * F.abs(p.cast("bigint"))
+    return F.when(s.isNull() | (s <= 0) | (s != expected), expected.try_cast("int")).otherwise(s)
 
 
 def repaired_price(amount: str, qty: str, price: str) -> Column:
@@ -84,8 +85,8 @@ def repaired_price(amount: str, qty: str, price: str) -> Column:
     its absolute value when negative, else unchanged."""
     s, q, p = F.col(amount), F.col(qty), F.col(price)
     return (
-        F.when(p.isNull() | (p == 0), int_div(s, q).cast("int"))
-        .when(p < 0, F.abs(p))
+        F.when(p.isNull() | (p == 0), int_div(s, q).try_cast("int"))
+        .when(p < 0, F.abs(p.cast("bigint")).try_cast("int"))
         .otherwise(p)
     )
 

@@ -45,7 +45,7 @@ def inconsistent_measures(df: DataFrame, amount: str, qty: str, price: str) -> D
     or break amount = qty x price; sorted with NULLs first."""
     s, q, p = F.col(amount), F.col(qty), F.col(price)
     bad = (
-        s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
+        s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q.cast("bigint") * p)
     )
     out = df.where(bad).select(amount, qty, price).distinct()
     return out.orderBy(*[F.col(c).asc_nulls_first() for c in (amount, qty, price)])

@@ -71,7 +71,8 @@ def cumulative_sales(fact: DataFrame, grain: str = "year") -> DataFrame:
 
 def period_performance(lines: DataFrame, by: str, grain: str, names: dict[str, str]) -> DataFrame:
     """Each ``by`` group's period sales against its own mean period and its
-    previous period with lines.
+    previous period with lines. Periods whose sales are all NULL have no part
+    in the mean.
 
     ``names`` maps the roles ``period, current, orders, avg, diff_avg,
     avg_change, prev, diff_prev, prev_change`` to output column names.
@@ -88,7 +89,7 @@ def period_performance(lines: DataFrame, by: str, grain: str, names: dict[str, s
     whole = Window.partitionBy(by)
     ordered = Window.partitionBy(by).orderBy(names["period"])
     cur = F.col(names["current"])
-    avg = int_div(F.sum(cur).over(whole), F.count(F.lit(1)).over(whole)).cast("bigint")
+    avg = int_div(F.sum(cur).over(whole), F.count(cur).over(whole)).cast("bigint")
     prev = F.lag(cur).over(ordered)
     step = per.select(
         names["period"], by, names["current"], names["orders"], avg.alias(names["avg"]), prev.alias(names["prev"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import months_between_boundaries, round_half_away
+from starforge.functions import months_between_boundaries, round_ratio
 from starforge.operators.aggregate import pre_aggregate
 from starforge.operators.joins import BROADCAST_ROWS, enrich
 from starforge.operators.timeseries import cumulative_sales, period_performance, sales_over_time
@@ -89,9 +89,7 @@ def part_to_whole(fact: DataFrame, products: DataFrame, by: str = "category") ->
     )
     overall = F.sum("sales_amount").over(Window.partitionBy()).cast("bigint")
     step = groups.withColumn("overall_sales", overall)
-    pct = round_half_away(
-        F.col("sales_amount").cast("double") * 100.0 / F.nullif(F.col("overall_sales"), F.lit(0)).cast("double"), 2
-    )
+    pct = round_ratio(F.col("sales_amount") * 100, "overall_sales", 2)
     return step.withColumn("percentage_of_total", pct).orderBy(F.col("percentage_of_total").desc_nulls_last())
 
 
@@ -161,7 +159,7 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         Window.partitionBy("cohort_month")
     )
     out = counts.withColumn("cohort_customers", size)
-    rate = round_half_away(F.col("active_customers").cast("double") / F.col("cohort_customers").cast("double"), 4)
+    rate = round_ratio("active_customers", "cohort_customers", 4)
     return out.withColumn("retention_rate", rate).orderBy("cohort_month", "months_since_first")
 
 

@@ -1,8 +1,8 @@
 -- uses: fact_sales, dim_products
 SELECT category, sales_amount, overall_sales,
        CASE WHEN overall_sales = 0 THEN NULL
-            ELSE sign(100.0::DOUBLE * sales_amount / overall_sales)
-                 * floor(abs(100.0::DOUBLE * sales_amount / overall_sales) * 100 + 0.5) / 100 END
+            ELSE sign(sales_amount) * sign(overall_sales)
+                 * ((abs(sales_amount::HUGEINT) * 20000 + abs(overall_sales)) // (2 * abs(overall_sales))) / 100::DOUBLE END
            AS percentage_of_total
 FROM (
     SELECT category, sales_amount, CAST(sum(sales_amount) OVER () AS BIGINT) AS overall_sales

@@ -10,7 +10,7 @@ SELECT order_year, category, current_year_sales, current_year_orders, avg_sale_p
 FROM (
     SELECT *,
            CAST(sum(current_year_sales) OVER (PARTITION BY category)
-                // count(*) OVER (PARTITION BY category) AS BIGINT) AS avg_sale_price,
+                // count(current_year_sales) OVER (PARTITION BY category) AS BIGINT) AS avg_sale_price,
            lag(current_year_sales) OVER (PARTITION BY category ORDER BY order_year) AS prev_yr_sales
     FROM (
         SELECT CAST(year(f.order_date) AS INTEGER) AS order_year,

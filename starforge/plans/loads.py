@@ -2,10 +2,11 @@
 refresh that runs them in order, and its resumption after a stop.
 
 Every table load is a full refresh into a new version of a ``TableStore``
-table, committed only after its write succeeded, and recorded in the
-store's commit log, which serves as the load audit. A failed table keeps its
-previous version; a failed layer stops the refresh before the next layer and
-raises ``LoadFailed`` after recording the failure.
+table, recorded in the store's commit log, which serves as the load audit. The
+star's three tables are published together, and so are all tables of a
+refresh: if one fails, every table keeps its previous contents. A failed layer
+stops the refresh before the next layer and raises ``LoadFailed`` after
+recording the failure.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from starforge.plans.reports import customer_report, product_report
 from starforge.session import run_folder
 from starforge.sources.extracts import read_source_extract
 from starforge.sources.schemas import BRONZE, GOLD_TABLES, SOURCE_TABLES, TEXT_WIDTH, columns
-from starforge.sources.store import LoadResult, TableStore
+from starforge.sources.store import Batch, LoadResult, TableStore
 from starforge.sources.tables import read_table
 
 AUDIT = "layer string, table_name string, row_count bigint, status string"
@@ -59,7 +60,8 @@ def width_guarded(df: DataFrame, table: str, limit: int = TEXT_WIDTH) -> DataFra
     return df.select(*guarded)
 
 
-def _check(results: list[LoadResult]) -> None:
+def require_stored(results: list[LoadResult]) -> None:
+    """Raise ``LoadFailed`` if any of the loads failed."""
     if any(r.status != "ok" for r in results):
         raise LoadFailed(results)
 
@@ -86,56 +88,54 @@ def load_silver(
     ]
 
 
-def load_gold(store: TableStore, run_id: str, tables: tuple[str, ...] = GOLD_TABLES) -> list[LoadResult]:
-    """Store the two dimensions, then the fact keyed from the stored dimensions."""
+def _star_builders(batch: Batch) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each star table from the batch's cleansed tables; the fact takes its keys from the written dimensions."""
 
     def s(t: str) -> DataFrame:
-        return store.read("silver", t)
+        return batch.read("silver", t)
 
-    builders = {
+    return {
         "dim_customers": lambda: gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")),
         "dim_products": lambda: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")),
         "fact_sales": lambda: gold.fact_sales(
-            s("crm_sales_details"), store.read("gold", "dim_products"), store.read("gold", "dim_customers")
+            s("crm_sales_details"), batch.read("gold", "dim_products"), batch.read("gold", "dim_customers")
         ),
     }
-    results = []
-    for t in tables:
-        results.append(store.load(run_id, "gold", t, builders[t]))
-        if t != "fact_sales" and results[-1].status != "ok":
+
+
+def load_gold(store: TableStore, run_id: str) -> list[LoadResult]:
+    """Store the two dimensions and the fact keyed from them, and publish the three together.
+
+    After a failure no further table is built and the previous star stays.
+    """
+    batch = Batch(store, run_id)
+    for table, build in _star_builders(batch).items():
+        if batch.load("gold", table, build).status != "ok":
             break
-    return results
+    batch.publish()
+    return batch.results
 
 
-def _run_layers(
-    spark: SparkSession,
-    store: TableStore,
-    run_id: str,
-    source_dir: str,
-    as_of,
-    loaded_at,
-    done: dict[tuple[str, str], LoadResult],
-) -> list[LoadResult]:
-    """Run the three layers in order, reusing loads already in ``done``."""
-    results: list[LoadResult] = []
+def _run_layers(spark: SparkSession, batch: Batch, source_dir: str, as_of, loaded_at) -> list[LoadResult]:
+    """Load what the batch lacks of the three layers, in order, then publish all of it."""
+    done = {(r.layer, r.table_name): r for r in batch.results}
+    star = _star_builders(batch)
     for layer, tables in LAYERS:
         for t in tables:
             if (layer, t) in done:
-                results.append(done[(layer, t)])
-                continue
-            if layer == "gold":
-                results.extend(load_gold(store, run_id, (t,)))
-                _check(results)
                 continue
 
             def build(layer=layer, t=t) -> DataFrame:
                 if layer == "bronze":
                     return width_guarded(read_source_extract(spark, source_dir, t), t)
-                return silver.cleanse(t, store.read("bronze", t), as_of, loaded_at)
+                return silver.cleanse(t, batch.read("bronze", t), as_of, loaded_at) if layer == "silver" else star[t]()
 
-            results.append(store.load(run_id, layer, t, build))
-        _check(results)
-    return results
+            batch.load(layer, t, build)
+            if layer == "gold" and batch.failed:
+                break
+        require_stored(batch.results)
+    batch.publish([LoadResult("run", "refresh", None, "finished", 0.0)])
+    return batch.results
 
 
 def audit_frame(spark: SparkSession, results: list[LoadResult], timing: bool = True) -> DataFrame:
@@ -156,37 +156,33 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Run the landing, cleansing and star loads in order; return the audit.
 
-    The run is recorded as started before any load and as finished after the
-    last, so an interrupted run can be found and finished by
-    ``resume_refresh``.
+    The run is recorded as started before any load and as finished by the
+    append that publishes its tables, so an interrupted run can be found and
+    finished by ``resume_refresh``.
     """
     store = TableStore(spark, root)
     run_id = new_run_id()
     detail = json.dumps({"source_dir": source_dir, "as_of": str(as_of), "loaded_at": str(loaded_at)})
-    store.record(run_id, LoadResult("run", "refresh", None, "started", 0.0), detail)
-    results = _run_layers(spark, store, run_id, source_dir, as_of, loaded_at, {})
-    store.record(run_id, LoadResult("run", "refresh", None, "finished", 0.0))
-    return audit_frame(spark, results)
+    store.record(run_id, [LoadResult("run", "refresh", None, "started", 0.0)], detail)
+    return audit_frame(spark, _run_layers(spark, Batch(store, run_id), source_dir, as_of, loaded_at))
 
 
 def unfinished_run(store: TableStore) -> tuple[str, dict] | None:
-    """The latest refresh run that started but never finished, with its parameters."""
+    """The refresh run that started last, with its parameters, unless it has finished.
+
+    Earlier runs that were stopped are out of date by then and stay as they are.
+    """
     runs = store.log().where((F.col("layer") == "run") & (F.col("table_name") == "refresh"))
-    state = runs.groupBy("run_id").agg(
-        F.max("sequence").alias("last"),
-        F.max(F.when(F.col("status") == "finished", 1).otherwise(0)).alias("finished"),
-        F.max("detail").alias("detail"),
-    )
-    open_runs = state.where(F.col("finished") == 0).orderBy(F.col("last").desc()).limit(1).collect()
-    if not open_runs:
+    last = runs.where("status = 'started'").orderBy(F.col("sequence").desc()).limit(1).collect()
+    if not last or not runs.where((F.col("run_id") == last[0]["run_id"]) & (F.col("status") == "finished")).isEmpty():
         return None
-    return open_runs[0]["run_id"], json.loads(open_runs[0]["detail"])
+    return last[0]["run_id"], json.loads(last[0]["detail"])
 
 
 def resume_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Finish the latest interrupted refresh under ``root``.
 
-    Tables the interrupted run committed are reused, since a refresh with the
+    Tables the interrupted run wrote are reused, since a refresh with the
     same inputs and parameters writes the same rows; every other table is
     loaded again into a new version. Returns the run's audit. Without an
     unfinished run, returns the audit of the latest finished run.
@@ -207,24 +203,8 @@ def resume_refresh(spark: SparkSession, root: str) -> DataFrame:
         )
     as_of = dt.date.fromisoformat(params["as_of"])
     loaded_at = dt.datetime.fromisoformat(params["loaded_at"])
-    results = _run_layers(spark, store, run_id, params["source_dir"], as_of, loaded_at, done)
-    store.record(run_id, LoadResult("run", "refresh", None, "finished", 0.0))
-    return audit_frame(spark, results)
-
-
-def load_quarantine(store: TableStore, run_id: str) -> LoadResult:
-    """Store the landing order lines that stay unusable after cleansing, with
-    their reasons, as ``silver.quarantine_sales_lines``."""
-    from starforge.plans.screening import quarantine_sales_lines
-
-    return store.load(
-        run_id,
-        "silver",
-        "quarantine_sales_lines",
-        lambda: quarantine_sales_lines(
-            store.read("bronze", "crm_sales_details"), store.read("gold", "dim_products"), store.read("gold", "dim_customers")
-        ),
-    )
+    batch = Batch(store, run_id, list(done.values()))
+    return audit_frame(spark, _run_layers(spark, batch, params["source_dir"], as_of, loaded_at))
 
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -241,19 +221,26 @@ def publish_star_views(spark: SparkSession, root: str, as_of=silver.AS_OF, globa
     """Expose the stored star and both reports as temporary SQL views.
 
     The views are lazy plans over the current table versions, so each query
-    on them is computed on read. With ``global_views`` they are registered in
-    ``global_temp`` and visible to every session of the application. Returns
-    the published views.
+    on them is computed on read. Every later publication under ``root`` by
+    this application replaces them, so they always show the current star;
+    another application publishes views of its own. With ``global_views``
+    they are registered in ``global_temp`` and visible to every session of
+    the application. Returns the published views.
     """
     store = TableStore(spark, root)
-    frames = {t: store.read("gold", t) for t in GOLD_TABLES}
-    frames["customer_report"] = customer_report(frames["fact_sales"], frames["dim_customers"], as_of)
-    frames["product_report"] = product_report(frames["fact_sales"], frames["dim_products"], as_of)
-    for name, df in frames.items():
-        if global_views:
-            df.createOrReplaceGlobalTempView(name)
-        else:
-            df.createOrReplaceTempView(name)
+
+    def replace() -> None:
+        frames = {t: store.read("gold", t) for t in GOLD_TABLES}
+        frames["customer_report"] = customer_report(frames["fact_sales"], frames["dim_customers"], as_of)
+        frames["product_report"] = product_report(frames["fact_sales"], frames["dim_products"], as_of)
+        for name, df in frames.items():
+            if global_views:
+                df.createOrReplaceGlobalTempView(name)
+            else:
+                df.createOrReplaceTempView(name)
+
+    replace()
+    store.follow("global star views" if global_views else "star views", replace)
     shown = spark.sql("SHOW VIEWS IN global_temp") if global_views else spark.sql("SHOW VIEWS")
     views = shown.where(F.col("viewName").isin(*STAR_VIEWS))
     return views.select(F.col("viewName").alias("view_name"), F.col("isTemporary").alias("is_temporary"))
@@ -264,7 +251,7 @@ def load_silver_query(spark, source_dir: str) -> DataFrame:
     under the checkpoint folder; return the silver audit rows."""
     store = TableStore(spark, run_folder(spark, "warehouse"))
     results = load_silver(lambda t: read_table(spark, source_dir, t), store, new_run_id())
-    _check(results)
+    require_stored(results)
     return audit_frame(spark, results, timing=False)
 
 
@@ -273,7 +260,7 @@ def load_gold_query(spark, source_dir: str) -> DataFrame:
     warehouse folder; return the gold audit rows."""
     store = TableStore(spark, run_folder(spark, "warehouse"))
     run_id = new_run_id()
-    _check(load_silver(lambda t: read_table(spark, source_dir, t), store, run_id))
+    require_stored(load_silver(lambda t: read_table(spark, source_dir, t), store, run_id))
     results = load_gold(store, run_id)
-    _check(results)
+    require_stored(results)
     return audit_frame(spark, results, timing=False)

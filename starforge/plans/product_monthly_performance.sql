@@ -10,7 +10,7 @@ SELECT order_month, product_name, current_sales, current_orders, avg_sales,
 FROM (
     SELECT *,
            CAST(sum(current_sales) OVER (PARTITION BY product_name)
-                // count(*) OVER (PARTITION BY product_name) AS BIGINT) AS avg_sales,
+                // count(current_sales) OVER (PARTITION BY product_name) AS BIGINT) AS avg_sales,
            lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_month) AS prev_sales
     FROM (
         SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,

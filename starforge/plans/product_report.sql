@@ -1,7 +1,7 @@
 -- uses: fact_sales, dim_products
 SELECT product_key, product_number, category, product_name, subcategory, cost,
        total_orders, total_sales,
-       sign(unit_price) * floor(abs(unit_price) * 10 + 0.5) / 10 AS avg_selling_price,
+       CAST(round(CAST(unit_price AS DECIMAL(38, 10)), 1) AS DOUBLE) AS avg_selling_price,
        total_quantity, total_customers, last_order_date, lifespan,
        CAST(date_diff('month', last_order_date, DATE '2026-01-01') AS INTEGER) AS recency_in_months,
        CASE WHEN total_sales > 50000 THEN 'High-Performer'

@@ -13,7 +13,10 @@ from starforge.operators.outliers import tukey_outliers
 from starforge.operators.quality import text_widths
 from starforge.plans.changes import sales_lines
 from starforge.plans.gold import Warehouse
+from starforge.plans.loads import require_stored
+from starforge.session import run_folder
 from starforge.sources.schemas import SOURCE_TABLES, TEXT_WIDTH
+from starforge.sources.store import LoadResult, TableStore
 from starforge.sources.tables import Sources
 
 QUARANTINE_REASONS = (
@@ -48,7 +51,7 @@ def quarantine_sales_lines(raw: DataFrame, products: DataFrame, customers: DataF
     o, sh, du, ss, pp = (F.col(c) for c in ("_order", "_ship", "_due", "_s", "_p"))
     misordered = F.coalesce(o > sh, F.lit(False)) | F.coalesce(o > du, F.lit(False))
     inconsistent = F.coalesce(
-        ss.isNull() | q.isNull() | pp.isNull() | (ss <= 0) | (q <= 0) | (pp <= 0) | (ss != q * pp), F.lit(False)
+        ss.isNull() | q.isNull() | pp.isNull() | (ss <= 0) | (q <= 0) | (pp <= 0) | (ss != q.cast("bigint") * pp), F.lit(False)
     )
     conditions = [o.isNull(), sh.isNull(), du.isNull(), misordered, inconsistent, F.col("_no_product"), F.col("_no_customer")]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in zip(conditions, QUARANTINE_REASONS)]))
@@ -56,6 +59,11 @@ def quarantine_sales_lines(raw: DataFrame, products: DataFrame, customers: DataF
     return out.select(*raw.columns, "reasons")
 
 
+def load_quarantine(store: TableStore, run_id: str, raw: DataFrame, products: DataFrame, customers: DataFrame) -> LoadResult:
+    """Store the lines to set aside, with their reasons, as ``silver.quarantine_sales_lines``."""
+    return store.load(run_id, "silver", "quarantine_sales_lines", lambda: quarantine_sales_lines(raw, products, customers))
+
+
 def sales_outliers(lines: DataFrame, k: float = 1.5) -> DataFrame:
     """Order lines whose amount or quantity is a Tukey outlier for its product.
 
@@ -91,9 +99,10 @@ def check_column_widths_query(spark, source_dir: str) -> DataFrame:
 
 
 def quarantine_sales_lines_query(spark, source_dir: str) -> DataFrame:
-    """Quarantined order lines of ``source_dir`` with their reasons."""
-    w = Warehouse(spark, source_dir)
-    return quarantine_sales_lines(w.sources.crm_sales_details, w.dim_products, w.dim_customers)
+    """Store the quarantined order lines of ``source_dir`` with their reasons, and return the stored table."""
+    w, store = Warehouse(spark, source_dir), TableStore(spark, run_folder(spark, "warehouse"))
+    require_stored([load_quarantine(store, "load", w.sources.crm_sales_details, w.dim_products, w.dim_customers)])
+    return store.read("silver", "quarantine_sales_lines")
 
 
 def sales_outliers_query(spark, source_dir: str) -> DataFrame:

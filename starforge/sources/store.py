@@ -1,12 +1,15 @@
 """Versioned Parquet tables with an append-only commit log.
 
 A full refresh never overwrites a table in place: each write goes to a new
-folder ``<root>/<layer>/<table>/<version>``, and only after the write has
-succeeded is one record appended to the commit log ``<root>/_log``. Readers
-resolve a table to the folder of its latest ``ok`` record, so they never see
-a half-written or empty table, and a failed or interrupted load leaves the
-previous version current. The log is also the load audit: one row per table
-load with its row count, status, duration and error.
+folder ``<root>/<layer>/<table>/<version>``. Readers resolve a table to the
+folder that the commit log ``<root>/_log`` published last, so they never see a
+half-written or empty table, and a failed or interrupted load leaves the
+previous version current.
+
+Tables that belong together are loaded into a ``Batch`` and published by one
+append to the log, a single file: readers get all of them or none. The log is
+also the load audit: one row per table load with its row count, status,
+duration and error.
 
 Everything goes through Spark's readers and writers, so the root may be any
 file system Spark can write to. Each log append is one small file committed
@@ -19,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,9 +32,12 @@ from pyspark.sql import functions as F
 LOG_SCHEMA = (
     "run_id string, layer string, table_name string, row_count bigint, status string, "
     "seconds double, error string, version string, detail string, committed_at timestamp_ntz, "
-    "sequence bigint"
+    "sequence bigint, published boolean"
 )
 
+# What to run after a publication, by root folder and purpose.
+_followers: dict[str, dict[str, Callable[[], None]]] = {}
+
 
 @dataclass
 class LoadResult:
@@ -55,49 +62,51 @@ class TableStore:
 
     # Writing.
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> tuple[str, int]:
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> tuple[str, int]:
         """Write ``df`` to a new version folder; return (folder, rows written).
 
         The row count is observed during the write, so the data is read once.
         """
         version = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"{layer}.{table}.{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
         return version, int(obs.get["rows"])
 
-    def record(self, run_id: str, result: LoadResult, detail: str | None = None) -> None:
-        """Append one record to the commit log."""
-        row = (
-            run_id,
-            result.layer,
-            result.table_name,
-            result.row_count,
-            result.status,
-            float(result.seconds),
-            result.error,
-            result.version,
-            detail,
-            dt.datetime.now(),
-            time.time_ns(),
-        )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def load(self, run_id: str, layer: str, table: str, build) -> LoadResult:
-        """Build and write one table, then commit it; failures are recorded.
+    def record(self, run_id: str, results: Sequence[LoadResult], detail: str | None = None, published: bool = False) -> None:
+        """Append records to the commit log, all at once; with ``published`` their versions become current."""
+        now, sequence = dt.datetime.now(), time.time_ns()
+        rows = [
+            (run_id, r.layer, r.table_name, r.row_count, r.status, float(r.seconds), r.error, r.version, detail, now, sequence, published)
+            for r in results
+        ]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        if published:
+            for run in list(_followers.get(self.root, {}).values()):
+                run()
+
+    def follow(self, purpose: str, run: Callable[[], None]) -> None:
+        """Call ``run`` after each later publication under this root by this application, in place of an earlier one for ``purpose``."""
+        _followers.setdefault(self.root, {})[purpose] = run
+
+    def load(self, run_id: str, layer: str, table: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> LoadResult:
+        """Build, write and publish one table on its own; failures are recorded.
 
         ``build`` returns the DataFrame to store, or raises. A table is
-        committed only when its write completed; otherwise the previous
+        published only when its write completed; otherwise the previous
         version stays current.
         """
+        result = self._attempt(run_id, layer, table, build, partition_by)
+        self.record(run_id, [result], published=result.status == "ok")
+        return result
+
+    def _attempt(self, run_id: str, layer: str, table: str, build: Callable[[], DataFrame], partition_by: Sequence[str]) -> LoadResult:
         start = time.monotonic()
         try:
-            version, rows = self.write(layer, table, build(), run_id)
-            result = LoadResult(layer, table, rows, "ok", time.monotonic() - start, None, version)
-        except Exception as exc:  # recorded in the audit, then re-raised by the caller
-            message = f"{type(exc).__name__}: {exc}"[:2000]
-            result = LoadResult(layer, table, None, "failed", time.monotonic() - start, message, None)
-        self.record(run_id, result)
-        return result
+            version, rows = self.write(layer, table, build(), run_id, partition_by)
+            return LoadResult(layer, table, rows, "ok", time.monotonic() - start, None, version)
+        except Exception as exc:  # recorded in the audit; the caller decides whether to go on
+            return LoadResult(layer, table, None, "failed", time.monotonic() - start, f"{type(exc).__name__}: {exc}")
 
     # Reading.
 
@@ -114,7 +123,7 @@ class TableStore:
         """Folder of the latest committed version, or None."""
         rows = (
             self.log()
-            .where((F.col("layer") == layer) & (F.col("table_name") == table) & (F.col("status") == "ok"))
+            .where((F.col("layer") == layer) & (F.col("table_name") == table) & F.col("published"))
             .orderBy(F.col("sequence").desc())
             .select("version")
             .limit(1)
@@ -131,4 +140,42 @@ class TableStore:
 
     def run_records(self, run_id: str) -> DataFrame:
         """Table loads recorded for one run, in the order they happened."""
-        return self.log().where((F.col("run_id") == run_id) & (F.col("layer") != "run")).orderBy("sequence")
+        loads = self.log().where((F.col("run_id") == run_id) & (F.col("layer") != "run") & (F.col("status") != "published"))
+        return loads.orderBy("sequence")
+
+
+class Batch:
+    """Tables of one run that are published together.
+
+    ``read`` gives the version that this run has written, or else the current
+    one, so later tables of the batch are built from earlier ones while other
+    readers still see the old tables.
+    """
+
+    def __init__(self, store: TableStore, run_id: str, done: Sequence[LoadResult] = ()):
+        self.store, self.run_id = store, run_id
+        self.results = list(done)
+
+    def load(self, layer: str, table: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> LoadResult:
+        """Build and write one table without publishing it; the attempt is recorded."""
+        result = self.store._attempt(self.run_id, layer, table, build, partition_by)
+        self.store.record(self.run_id, [result])
+        self.results.append(result)
+        return result
+
+    @property
+    def failed(self) -> bool:
+        return any(r.status != "ok" for r in self.results)
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        for r in reversed(self.results):
+            if (r.layer, r.table_name, r.status) == (layer, table, "ok"):
+                return self.store.spark.read.parquet(r.version)
+        return self.store.read(layer, table)
+
+    def publish(self, also: Sequence[LoadResult] = ()) -> None:
+        """Make all loaded tables current with one append to the log, unless one of them failed."""
+        if self.failed:
+            return
+        tables = [LoadResult(r.layer, r.table_name, r.row_count, "published", 0.0, None, r.version) for r in self.results]
+        self.store.record(self.run_id, [*tables, *also], published=True)

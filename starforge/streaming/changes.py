@@ -15,8 +15,10 @@
 * the maintained table is the base table with all committed last changes
   applied (``current_sales``); ``compact`` stores it as a new version.
 
-``daily_change_counts`` monitors arrivals per day with a bounded
-deduplication state (watermark on the arrival time) and a per-day count.
+``monitor_daily_changes`` keeps counts per day of arrival. The changes of each
+micro-batch are filed under their day, and only the days that a batch touches
+are counted again, so a change may come however late and in any number of
+copies, and no state is kept in memory.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from starforge.sources.store import LoadResult, TableStore
 LAYER = "stream"
 LATEST = "sales_change_latest"
 DAILY = "daily_change_counts"
+ARRIVALS = "arrived_changes"
+ARRIVALS_SCHEMA = "change_id bigint, op string, change_date date"
 
 
 def read_change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,7 +72,7 @@ def _commit_batch(store: TableStore, table: str):
         if done.limit(1).count():
             return
         version, rows = store.write(LAYER, table, batch, run_id)
-        store.record(run_id, LoadResult(LAYER, table, rows, "ok", 0.0, None, version))
+        store.record(run_id, [LoadResult(LAYER, table, rows, "ok", 0.0, None, version)], published=True)
 
     return sink
 
@@ -140,27 +144,43 @@ def compact(spark: SparkSession, base: DataFrame, state_root: str, run_id: str)
     return store.load(run_id, LAYER, "crm_sales_details", lambda: current_sales(base, store))
 
 
-def daily_change_counts(changes: DataFrame, max_delay: str = "30 days") -> DataFrame:
-    """Per arrival day: inserts, updates, deletes and unusable changes.
-
-    Copies share a change id and arrival time; they are dropped while the
-    first copy is within ``max_delay`` of the latest arrival seen, which
-    bounds the deduplication state.
-    """
+def count_by_day(arrivals: DataFrame) -> DataFrame:
+    """Per ``change_date``: inserts, updates, deletes and unusable changes; copies of a change count once."""
     code = normalized_op()
-    deduped = (
-        changes.withColumn("_arrived", F.col("change_ts").cast("timestamp"))
-        .withWatermark("_arrived", max_delay)
-        .dropDuplicatesWithinWatermark(["change_id"])
-    )
-    return deduped.groupBy(F.to_date("change_ts").alias("change_date")).agg(
-        F.count_if(code == "I").cast("bigint").alias("inserts"),
-        F.count_if(code == "U").cast("bigint").alias("updates"),
-        F.count_if(code == "D").cast("bigint").alias("deletes"),
-        F.count_if(~F.coalesce(code.isin(*VALID_OPS), F.lit(False))).cast("bigint").alias("rejected"),
+    return (
+        arrivals.dropDuplicates(["change_date", "change_id"])
+        .groupBy("change_date")
+        .agg(
+            F.count_if(code == "I").cast("bigint").alias("inserts"),
+            F.count_if(code == "U").cast("bigint").alias("updates"),
+            F.count_if(code == "D").cast("bigint").alias("deletes"),
+            F.count_if(~F.coalesce(code.isin(*VALID_OPS), F.lit(False))).cast("bigint").alias("rejected"),
+        )
     )
 
 
+def _recount_days(store: TableStore):
+    """foreachBatch sink: file a batch's changes by day and count the days it touches again.
+
+    A batch that is replayed after a stop files its changes once more, which
+    changes no count.
+    """
+    folder = f"{store.root}/{ARRIVALS}"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select("change_id", "op", F.to_date("change_ts").alias("change_date"))
+        arrived.repartition("change_date").write.mode("append").partitionBy("change_date").parquet(folder)
+        days = [r["change_date"] for r in arrived.select("change_date").distinct().collect()]
+        touched = F.col("change_date").isin(days)
+        counted = count_by_day(store.spark.read.schema(ARRIVALS_SCHEMA).parquet(folder).where(touched))
+        if store.current_version(LAYER, DAILY) is not None:
+            counted = counted.unionByName(store.read(LAYER, DAILY).where(~touched))
+        if days and store.load(f"batch-{batch_id:012d}", LAYER, DAILY, lambda: counted).status != "ok":
+            raise RuntimeError(f"daily counts of batch {batch_id} could not be stored")
+
+    return sink
+
+
 def monitor_daily_changes(
     spark: SparkSession,
     landing: str,
@@ -171,10 +191,9 @@ def monitor_daily_changes(
     counts as a committed table; resumable like ``stream_sales_changes``."""
     store = TableStore(spark, state_root)
     query = (
-        daily_change_counts(read_change_stream(spark, landing, files_per_batch))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{state_root}/_checkpoints/daily")
-        .foreachBatch(_commit_batch(store, DAILY))
+        read_change_stream(spark, landing, files_per_batch)
+        .writeStream.option("checkpointLocation", f"{state_root}/_checkpoints/daily")
+        .foreachBatch(_recount_days(store))
         .trigger(availableNow=True)
         .start()
     )

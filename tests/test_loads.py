@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import loads
+from starforge.plans.screening import load_quarantine
 from starforge.sources.store import TableStore
 
 HEADERS = {
@@ -100,7 +101,8 @@ def test_refresh_then_resume_after_failure(spark, tmp_path, scratch):
     suite = {r.check_name: r for r in quality_suite_after_refresh(spark, scratch, f"{scratch}/quality").collect()}
     assert len(suite) == 20 and suite["customer_id_violations"].status == "pass"
     assert suite["invalid_due_dates"].rows_found == 0 and suite["misordered_sales_dates"].status == "pass"
-    quarantined = loads.load_quarantine(store, "q1")
+    star = [store.read("gold", t) for t in ("dim_products", "dim_customers")]
+    quarantined = load_quarantine(store, "q1", store.read("bronze", "crm_sales_details"), *star)
     assert quarantined.status == "ok" and quarantined.row_count == 2
 
 

@@ -49,7 +49,7 @@ def test_stored_merge_is_atomic_and_idempotent(spark, data_root, scratch):
     store = TableStore(spark, scratch)
     assert all(r.status == "ok" for r in loads.load_silver(lambda t: read_table(spark, folder, t), store, "r1"))
     feed = read_table(spark, folder, "crm_sales_changes")
-    first, rejected = changes.apply_sales_changes(store, feed, "r2")
+    first, rejected, _ = changes.apply_sales_changes(store, feed, "r2")
     assert first.status == "ok" and rejected.row_count == feed.where(
         "op IS NULL OR upper(trim(op)) NOT IN ('I', 'U', 'D')"
     ).dropDuplicates(["change_id"]).count()

@@ -213,3 +213,35 @@ def test_reports_age_orphans_and_selling_price(spark):
     prod = {r.product_key: r for r in reports.product_report(f, products, as_of=D(2002, 1, 1)).collect()}
     assert prod[1].avg_selling_price == 6.3
     assert prod[1].product_segment == "Low-Performer"
+
+
+def test_oversized_lines_are_reported_and_end_no_job(spark):
+    """An amount beyond 32 bits is NULL after cleansing, which the checks list."""
+    from starforge.operators.quality import inconsistent_measures
+    from starforge.plans.screening import quarantine_sales_lines
+
+    raw = sales_rows(spark, [(None, 100_000, 100_000), (7, 100_000, 100_000), (10, 2, 5)])
+    clean = silver.clean_sales(raw)
+    assert [r.sls_sales for r in clean.orderBy("sls_ord_num").collect()] == [None, None, 10]
+    assert inconsistent_measures(clean, "sls_sales", "sls_quantity", "sls_price").count() == 1
+    nothing = spark.createDataFrame([], "product_number string, customer_id bigint")
+    found = quarantine_sales_lines(raw, nothing, nothing).orderBy("sls_ord_num").collect()
+    assert ["inconsistent_measures" in r.reasons for r in found] == [True, True, False]
+
+
+def test_periods_without_known_sales_have_no_part_in_the_mean(spark):
+    from starforge.operators.timeseries import period_performance
+
+    rows = [("A", "O1", D(2020, 1, 1), 100), ("A", "O2", D(2021, 1, 1), None)]
+    lines = spark.createDataFrame(rows, "name string, order_number string, order_date date, sales_amount int")
+    found = period_performance(lines, "name", "year", analytics.YEARLY_NAMES).collect()
+    assert [r.avg_sale_price for r in found] == [100, 100]
+
+
+def test_exact_halves_round_away_from_zero(spark):
+    from starforge.functions import round_half_away, round_ratio
+
+    halves = spark.createDataFrame([(201, 20_000), (-201, 20_000), (1, 0), (10**15 + 5, 10**17)], "n bigint, d bigint")
+    assert [r[0] for r in halves.select(round_ratio(F.col("n") * 100, "d", 2)).collect()] == [1.01, -1.01, None, 1.0]
+    prices = spark.createDataFrame([(1, 1), (1, 4), (2, 5)], "s int, q int")
+    assert prices.select(round_half_away(F.avg(F.col("s") / F.col("q")), 1)).first()[0] == 0.6
