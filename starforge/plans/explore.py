@@ -124,15 +124,19 @@ def items_sold_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def least_active_customers(fact: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
-    """Customers in the ``n`` lowest dense ranks of order-line count, showing
-    distinct orders."""
+def least_active_customers(fact: DataFrame, customers: DataFrame, n: int = 3, rank_by: str = "lines") -> DataFrame:
+    """Customers in the ``n`` lowest dense ranks, showing distinct orders.
+
+    They are ranked by their number of order lines, or by distinct orders with
+    ``rank_by="orders"``.
+    """
     per_key = fact.groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.count("order_number").alias("_lines"),
     )
     named = with_customer(per_key, customers, ["first_name", "last_name"]).withColumn("customer_name", customer_name())
-    ranked = dense_rank_cut(named, "_lines", "rank_orders", n, ascending=True)
+    measure = {"lines": "_lines", "orders": "total_orders"}[rank_by]
+    ranked = dense_rank_cut(named, measure, "rank_orders", n, ascending=True)
     return ranked.select("customer_key", "customer_name", "total_orders", "rank_orders")
 
 
@@ -256,6 +260,12 @@ def least_active_customers_query(spark, source_dir: str) -> DataFrame:
     return least_active_customers(w.fact_sales, w.dim_customers, 3)
 
 
+def customers_with_fewest_orders_query(spark, source_dir: str) -> DataFrame:
+    """Customers in the three lowest ranks of distinct orders."""
+    w = Warehouse(spark, source_dir)
+    return least_active_customers(w.fact_sales, w.dim_customers, 3, rank_by="orders")
+
+
 def fact_column_profile_query(spark, source_dir: str) -> DataFrame:
     """Profile of the sales fact's nine columns."""
     return column_profile(Warehouse(spark, source_dir).fact_sales)

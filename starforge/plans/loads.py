@@ -116,6 +116,19 @@ def load_gold(store: TableStore, run_id: str) -> list[LoadResult]:
     return batch.results
 
 
+FACT_BY_YEAR = "fact_sales_by_year"
+
+
+def load_fact_by_year(store: TableStore, run_id: str, fact: DataFrame) -> LoadResult:
+    """Store the sales fact with one folder for each order year and one for undated lines.
+
+    The added column ``order_year`` names the folder, so a filter on it reads
+    that year's files alone. Years of any size are written by several tasks.
+    """
+    dated = fact.withColumn("order_year", F.year("order_date"))
+    return store.load(run_id, "gold", FACT_BY_YEAR, lambda: dated.hint("rebalance", "order_year"), partition_by=["order_year"])
+
+
 def _run_layers(spark: SparkSession, batch: Batch, source_dir: str, as_of, loaded_at) -> list[LoadResult]:
     """Load what the batch lacks of the three layers, in order, then publish all of it."""
     done = {(r.layer, r.table_name): r for r in batch.results}
@@ -264,3 +277,12 @@ def load_gold_query(spark, source_dir: str) -> DataFrame:
     results = load_gold(store, run_id)
     require_stored(results)
     return audit_frame(spark, results, timing=False)
+
+
+def store_sales_fact_by_year_query(spark, source_dir: str) -> DataFrame:
+    """Store the sales fact of ``source_dir`` by order year; return rows and sales of each stored part."""
+    store = TableStore(spark, run_folder(spark, "warehouse"))
+    require_stored([load_fact_by_year(store, new_run_id(), gold.Warehouse(spark, source_dir).fact_sales)])
+    return store.read("gold", FACT_BY_YEAR).groupBy("order_year").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("sales_amount").cast("bigint").alias("total_sales")
+    )

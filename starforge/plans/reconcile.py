@@ -15,7 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import broadcast_if_small
 from starforge.plans.gold import Warehouse
+from starforge.plans.loads import load_gold, load_silver, new_run_id, require_stored
+from starforge.session import run_folder
+from starforge.sources.store import TableStore
+from starforge.sources.tables import read_table
 
 CUSTOMER_KEY = ("customer_id",)
 CUSTOMER_ATTRIBUTES = (
@@ -84,3 +89,41 @@ def dimension_change_summary(earlier: Warehouse, later: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("members"))
         .orderBy("dimension", "change")
     )
+
+
+def reconcile_customer_revenue(sales: DataFrame, fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers whose order lines or revenue differ between the cleansed sales and the star.
+
+    Wrong keys show as a customer with too few and one with too many lines,
+    multiplied rows as too many. Customers that the dimension lacks form one
+    group with a NULL id. Both sides are summed before they meet, and only
+    customers that differ are returned.
+    """
+    known = customers.select("customer_id", "customer_key").where("customer_id IS NOT NULL")
+    ids = broadcast_if_small(known.select("customer_id").distinct().withColumn("_id", F.col("customer_id")))
+
+    def side(lines: DataFrame, amount: str, name: str) -> DataFrame:
+        return lines.groupBy("customer_id").agg(F.sum("_lines").alias(f"{name}_lines"), F.sum(amount).cast("bigint").alias(f"{name}_sales"))
+
+    def per(df: DataFrame, key: str, amount: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"), F.sum(amount).alias(amount))
+
+    sold = per(sales, "sls_cust_id", "sls_sales").withColumnRenamed("sls_cust_id", "customer_id")
+    source = side(sold.join(ids, "customer_id", "left").withColumn("customer_id", F.col("_id")), "sls_sales", "source")
+    keyed = per(fact, "customer_key", "sales_amount").join(broadcast_if_small(known), "customer_key", "left")
+    star = side(keyed, "sales_amount", "star").withColumnRenamed("customer_id", "star_id")
+    both = source.join(star, source.customer_id.eqNullSafe(star.star_id), "full_outer")
+    lines = {f"{name}_lines": F.coalesce(f"{name}_lines", F.lit(0)).cast("bigint") for name in ("source", "star")}
+    found = both.withColumns({"customer_id": F.coalesce("customer_id", "star_id"), **lines})
+    same = (F.col("source_lines") == F.col("star_lines")) & F.col("source_sales").eqNullSafe(F.col("star_sales"))
+    return found.where(~same).select("customer_id", "source_lines", "star_lines", "source_sales", "star_sales")
+
+
+def reconcile_customer_revenue_query(spark, source_dir: str) -> DataFrame:
+    """Store the warehouse of ``source_dir`` and compare its star with its cleansed sales."""
+    store, run = TableStore(spark, run_folder(spark, "warehouse")), new_run_id()
+    require_stored(load_silver(lambda t: read_table(spark, source_dir, t), store, run))
+    require_stored(load_gold(store, run))
+    return reconcile_customer_revenue(
+        store.read("silver", "crm_sales_details"), store.read("gold", "fact_sales"), store.read("gold", "dim_customers")
+    )
