@@ -17,6 +17,9 @@ from starforge.llm.ranks import bucket_count, number_rows
 SHARDS = 8
 SEED = 17
 
+# The corpus position at which a shard begins, in 64 bits.
+_FIRST_SLOT = "(CAST(shard AS BIGINT) * {total}L + {more}L) div {shards}L"
+
 
 def interleave(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every document.
@@ -53,14 +56,14 @@ def interleave(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
         "doc_id",
         "size",
         "text_crc32",
-        F.expr(f"position * {shards} div {max(total, 1)}").cast("int").alias("shard"),
+        F.expr(f"position * {shards}L div {max(total, 1)}L").alias("shard"),
         "position",
     ).select(
         "doc_id",
         "size",
         "text_crc32",
-        "shard",
-        F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}").cast("long").alias("slot"),
+        F.col("shard").cast("int").alias("shard"),
+        F.expr(f"position - {_FIRST_SLOT.format(total=total, shards=shards, more=shards - 1)}").cast("long").alias("slot"),
     )
 
 

@@ -92,11 +92,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     A query's own vec_id is no match for it; ties go to the smaller vec_id; a
     query with fewer candidates has fewer rows. Components count as the floor
     of 256 times their value. Vectors that are NULL or hold a NULL or
-    non-finite component take no part, missing trailing components count as
+    non-finite component take no part, nor do those without a vec_id, missing trailing components count as
     0, and empty tables give no rows. A repeated vec_id is matched row by row
     and asked once.
     """
-    indexed, asked = _whole(vectors), _whole(queries).dropDuplicates(["vec_id"])
+    indexed, asked = (_whole(v.where(F.col("vec_id").isNotNull())) for v in (vectors, queries))
+    asked = asked.dropDuplicates(["vec_id"])
     blocks = -(-asked.count() // QUERY_BLOCK)
 
     def search(block: int) -> DataFrame:

@@ -29,7 +29,7 @@ CAPTURED_AT = "2026-01-01T00:00:00Z"
 
 _RECORD = (
     "record_id string, record_type string, target_uri string, concurrent_to string, refers_to string, "
-    "payload_digest string, payload_bytes long, payload binary"
+    "payload_digest string, payload_bytes long, payload binary, http_line string"
 )
 _HEX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -64,8 +64,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one
     with the largest page_id has the response and the others revisit it. A
     NULL html is an empty payload, a NULL url an empty one; line breaks in a
-    url become spaces. A page without a page_id is identified by its url and
-    payload instead, and its metadata is empty. Columns other than page_id, url
+    url become spaces. A page without a page_id is identified by its url
+    instead, and its metadata is empty. Rows that repeat a page_id are pages of
+    their own. Columns other than page_id, url
     and html are ignored.
     """
     rows = pages.select(
@@ -83,10 +84,11 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
     known = rows.join(latest, "digest", "left")
     page, url, digest = F.col("page_id"), F.col("url"), F.concat(F.lit("\r\nWARC-Payload-Digest: sha1:"), _base32(F.col("digest")))
     revisits = F.col("latest_id").isNotNull() & ~F.col("latest_id").eqNullSafe(page)
-    key = F.coalesce(page.cast("string"), F.concat(F.col("digest"), F.lit(" "), url))
+    # The payload is part of the identity, as a page_id may come again with another one.
+    key = F.concat_ws(" ", F.coalesce(page.cast("string"), url), "digest")
     response_id = _record_id("response", key)
     together = F.concat(F.lit("\r\nWARC-Concurrent-To: "), response_id)
-    refers = F.when(revisits, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_id("response", F.col("latest_id")))).otherwise("")
+    refers = F.when(revisits, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_id("response", F.concat_ws(" ", F.col("latest_id").cast("string"), "digest")))).otherwise("")
     request = _record(
         F.lit("request"), _record_id("request", key), url, [together], "application/http; msgtype=request", F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1\r\n\r\n"))
     )
@@ -119,7 +121,7 @@ def parse_records(stream: BytesIO | gzip.GzipFile) -> Iterator[tuple[dict[str, s
 def read_archives(spark: SparkSession, folder: str, types: Sequence[str], payloads: bool = True) -> DataFrame:
     """One row per record of the given types in a folder of archives, gzip-compressed or not.
 
-    HTTP headers are taken off the payload. Digest and size are computed from
+    HTTP headers are taken off the payload; their first line is in ``http_line``. Digest and size are computed from
     the payload itself; a revisit has none, so its digest is the stated one
     and its size is NULL. ``payloads=False`` leaves response bodies out. An
     archive is unpacked record by record in one task.
@@ -140,6 +142,7 @@ def read_archives(spark: SparkSession, folder: str, types: Sequence[str], payloa
             "payload_digest": headers.get("warc-payload-digest", "").rpartition(":")[2] if revisit else b32encode(hashlib.sha1(payload).digest()).decode(),
             "payload_bytes": None if revisit else len(payload),
             "payload": payload if payloads or kind == "metadata" else None,
+            "http_line": block.partition(b"\r\n")[0].decode("utf-8", "replace") if http else None,
         }
 
     schema = pa.schema([(n, {"payload": pa.binary(), "payload_bytes": pa.int64()}.get(n, pa.string())) for n in (c.split()[0] for c in _RECORD.split(", "))])
@@ -182,7 +185,10 @@ def assemble_captures(spark: SparkSession, folder: str, payloads: bool = True) -
 
 
 def archive_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and tell what each page's capture holds."""
+    """Archive all pages, read the archives back, and tell what each page's capture holds.
+
+    ``capture`` nests what the request, response and metadata records say beside the payload.
+    """
     folder = run_folder(spark, "archives")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     page_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1)
@@ -194,12 +200,17 @@ def archive_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             "response.payload_digest",
             "response.record_type",
             "response.refers_to",
+            F.struct(
+                "response.target_uri",
+                F.col("request.http_line").alias("request"),
+                F.col("metadata.payload").cast("string").alias("metadata"),
+            ).alias("capture"),
         )
     )
     responses = captures.where("record_type = 'response'")
     originals = responses.groupBy("record_id").agg(F.max("page_id").alias("original_id"), F.max("payload_bytes").alias("original_bytes"))
     revisits = captures.where("record_type = 'revisit'").drop("record_id").join(originals, F.col("refers_to") == F.col("record_id"))
     shown = ["page_id", "payload_bytes", "payload_digest", "record_type"]
-    return responses.select(*shown, F.lit(None).cast("long").alias("refers_to")).unionByName(
-        revisits.select("page_id", F.col("original_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("original_id").alias("refers_to"))
+    return responses.select(*shown, F.lit(None).cast("long").alias("refers_to"), "capture").unionByName(
+        revisits.select("page_id", F.col("original_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("original_id").alias("refers_to"), "capture")
     )

@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter
 
-from starforge.llm.sharding import interleave
+from starforge.llm.sharding import _FIRST_SLOT, interleave
 
 
 def test_every_shard_has_the_mixture(spark):
@@ -22,3 +22,8 @@ def test_few_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a", None), (2, "b", "s")], "doc_id long, text string, source string")
     assert interleave(docs).count() == 2
     assert interleave(docs.limit(0)).count() == 0
+
+
+def test_positions_beyond_32_bits(spark):
+    first = _FIRST_SLOT.format(total=400_000_000, shards=8, more=7)
+    assert spark.sql(f"SELECT {first} AS slot FROM VALUES 7 AS t(shard)").first().slot == 350_000_000

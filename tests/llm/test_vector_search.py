@@ -10,10 +10,10 @@ from starforge.llm.vector_search import top_matches
 def test_equals_brute_force(spark):
     rng = np.random.default_rng(8)
     rows = [(i, [float(x) for x in rng.normal(0, 0.2, 12).astype("float32")], 1) for i in range(700)]
-    rows += [(1000 + i, rows[50][1], 1) for i in range(8)] + [(2000, None, 1), (2050, [None] * 12, 1), (2100, [math.nan] * 12, 1), (2150, [math.inf] * 12, 1), (2200, [0.0] * 12, 1)]
+    rows += [(1000 + i, rows[50][1], 1) for i in range(8)] + [(2000, None, 1), (2050, [None] * 12, 1), (2100, [math.nan] * 12, 1), (2150, [math.inf] * 12, 1), (2200, [0.0] * 12, 1), (None, [9.0] * 12, 1)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score int")
-    found = sorted(map(tuple, top_matches(vectors, vectors.where("vec_id % 50 = 0")).collect()))
-    whole = {i: [math.floor(256 * x) for x in v] for i, v, _ in rows if v and all(x is not None and math.isfinite(x) for x in v)}
+    found = sorted(map(tuple, top_matches(vectors, vectors.where("vec_id IS NULL OR vec_id % 50 = 0")).collect()))
+    whole = {i: [math.floor(256 * x) for x in v] for i, v, _ in rows if i is not None and v and all(x is not None and math.isfinite(x) for x in v)}
     want = []
     for q in (i for i in whole if i % 50 == 0):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]

@@ -46,3 +46,11 @@ def test_pages_without_an_id_are_kept(spark, scratch):
     found = {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in archive_query(spark, scratch).collect()}
     one, two, same = (b32encode(hashlib.sha1(t).digest()).decode() for t in (b"one", b"two", b"same"))
     assert found == {(None, one, "response", None), (None, two, "response", None), (None, same, "revisit", 7), (7, same, "response", None)}
+
+
+def test_a_repeated_page_id_is_a_page_of_its_own(spark, scratch):
+    rows = [(5, "http://a/", "four"), (5, "http://a/", "1"), (3, "http://b/", "1"), (5, "http://a/", "1")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = archive_query(spark, scratch).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to or 0) for r in found) == [(3, 1, "revisit", 5), (5, 1, "response", 0), (5, 1, "response", 0), (5, 4, "response", 0)]
+    assert {(r.capture.target_uri, r.capture.request.split("\r\n")[0], r.capture.metadata.strip()) for r in found if r.page_id == 3} == {("http://b/", "GET http://b/ HTTP/1.1", "page-id: 3")}
