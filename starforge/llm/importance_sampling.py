@@ -14,16 +14,14 @@ themselves confirm it, and bucket and count are worked out once per slot.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.byte_hashes import crc32, xxh64
 from starforge.llm.text import chunks, text_bytes, word_bounds
 from starforge.operators.keys import surrogate_keys
 from starforge.session import materialize
@@ -86,8 +84,7 @@ def _same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarra
 
 def intern(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(slot of each occurrence, an occurrence in each slot or -1): equal byte runs share a slot."""
-    raw, digest = data.tobytes(), xxhash.xxh64_intdigest
-    keys = np.fromiter(map(digest, map(raw.__getitem__, starmap(slice, zip(starts.tolist(), ends.tolist())))), dtype=np.uint64, count=len(starts))
+    keys = xxh64(data, starts, ends - starts)
     size = 1 << max(4, int(2 * len(keys)).bit_length())
     owner = np.full(size, -1, dtype=np.int64)
     slots = (keys & np.uint64(size - 1)).astype(np.int64)
@@ -106,10 +103,10 @@ def intern(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 def _buckets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each slot that is taken; 0 for free ones."""
-    raw, found = data.tobytes(), np.zeros(len(owner), dtype=np.int64)
+    found = np.zeros(len(owner), dtype=np.int64)
     taken = np.flatnonzero(owner >= 0)
-    spans = zip(starts[owner[taken]].tolist(), ends[owner[taken]].tolist())
-    found[taken] = np.fromiter((zlib.crc32(raw[i:j]) for i, j in spans), dtype=np.int64, count=len(taken)) % buckets
+    first = owner[taken]
+    found[taken] = crc32(data, starts[first], ends[first] - starts[first]) % buckets
     return found
 
 

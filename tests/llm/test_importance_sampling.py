@@ -8,8 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import xxhash
 
 from starforge.llm import importance_sampling
+from starforge.llm.byte_hashes import crc32, xxh64
 from starforge.llm.importance_sampling import intern, resample, resample_query
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -58,7 +60,7 @@ def test_draw_equals_plain_computation(spark, monkeypatch):
 
 def test_equal_keys_of_different_bytes_get_slots_of_their_own(monkeypatch):
     """All keys are made to collide, so only the bytes tell the features apart."""
-    monkeypatch.setattr(importance_sampling.xxhash, "xxh64_intdigest", lambda b: 3)
+    monkeypatch.setattr(importance_sampling, "xxh64", lambda data, starts, sizes: np.full(len(starts), 3, dtype=np.uint64))
     words = [b"alpha", b"alphb", b"alpha", b"a longer run of bytes 1", b"a longer run of bytes 2", b"a longer run of bytes 1", b"alph"]
     data = np.frombuffer(b" ".join(words) + b" " * 8, dtype=np.uint8)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
@@ -67,6 +69,15 @@ def test_equal_keys_of_different_bytes_get_slots_of_their_own(monkeypatch):
     assert (owner >= 0).sum() == 5
 
 
+def test_hashes_equal_those_of_the_libraries():
+    rng = np.random.default_rng(3)
+    data = rng.integers(0, 256, 5000, dtype=np.uint8)
+    starts, sizes = rng.integers(0, 4900, 3000), rng.integers(0, 70, 3000)
+    runs = [data[a : a + n].tobytes() for a, n in zip(starts, sizes)]
+    assert xxh64(data, starts, sizes).tolist() == [xxhash.xxh64_intdigest(r) for r in runs]
+    assert crc32(data, starts, sizes).tolist() == [zlib.crc32(r) for r in runs]
+
+
 def test_no_documents_and_no_target(spark, data_root):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert resample(empty, empty).collect() == []
