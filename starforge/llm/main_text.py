@@ -37,8 +37,13 @@ MATH = frozenset(
     "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml".split()
 )
 ANNOTATIONS = frozenset(("annotation", "annotation-xml"))
-# Elements that are part of a line of text; all others begin and end a block.
-INLINE = MATH | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that are part of a line of text, as are custom elements, whose names have a dash; all others begin and end a block.
+INLINE = MATH | frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr output picture q rb rp rt rtc ruby s samp slot small source "
+    "span strike strong sub sup time tt u var wbr".split()
+)
+# Elements of a page that cannot lie in a drawing, so that one without an end tag ends where they begin.
+AFTER_DRAWING = frozenset("article blockquote body div dl h1 h2 h3 h4 h5 h6 hr li main ol p pre section table ul".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text of the page.
@@ -51,6 +56,10 @@ _NAMES = re.compile(r"[a-z]+")
 _NAMED_BY = frozenset(("class", "id", "role", "itemprop"))
 
 
+def _in_line(tag: str) -> bool:
+    return tag in INLINE and tag != "ins" or "-" in tag
+
+
 class _Tree(HTMLParser):
     """Block elements and runs of text of one page, in page order; a run of text is a leaf."""
 
@@ -68,6 +77,7 @@ class _Tree(HTMLParser):
         self._links = 0
         self._in_link = False
         self._in_annotation = False
+        self._drawings = 0
 
     def _add(self, names: tuple[str, ...], text: str = "", linked: int = 0, main: str | None = None, silent: bool = False) -> None:
         self.parents.append(self._open[-1][1] if self._open else -1)
@@ -98,7 +108,13 @@ class _Tree(HTMLParser):
                 return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INLINE and tag != "ins":
+        if tag == "svg":
+            self._drawings += 1
+        elif tag in AFTER_DRAWING:
+            self._drawings = 0
+        if self._drawings:
+            return
+        if _in_line(tag):
             if tag == "br":
                 self._run.append(" ")
             elif tag == "a":
@@ -124,17 +140,20 @@ class _Tree(HTMLParser):
             self._open.append((tag, at))
 
     def handle_endtag(self, tag: str) -> None:
+        if self._drawings:
+            self._drawings -= tag == "svg"
+            return
         if tag == "a":
             self._in_link = False
         elif tag in ANNOTATIONS or tag == "math":
             self._in_annotation = False
-        if tag in INLINE and tag != "ins":
+        if _in_line(tag):
             return
         self._flush()
         self._end_open((tag,), frozenset())
 
     def handle_data(self, data: str) -> None:
-        if self._in_annotation or self._open and self._open[-1][0] in ("script", "style"):
+        if self._drawings or self._in_annotation or self._open and self._open[-1][0] in ("script", "style"):
             return
         self._run.append(data)
         if self._in_link:

@@ -49,3 +49,10 @@ def test_formulas_stay_in_their_line(reader):
     formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation>E=mc^2</annotation></semantics></math>"
     page = PAGE.replace("<p>Ti.", f"<p>Energy is {formula} at rest.<p>Ti.")
     assert reader.read([page]) == ["Fish & chips\nFirst one goes on.\nSecond <b> one.\nEnergy is E=mc2 at rest.\nTi."]
+
+
+def test_drawings_pictures_and_custom_elements_stay_in_their_line(reader):
+    icon = "<svg><title>icon</title><g><path d='x'/><text>label</text></g></svg>"
+    line = f"See {icon}the <picture><source srcset='a'><img src='b'></picture><ruby>word<rt>reading</rt></ruby> of <x-name>Ann</x-name> here."
+    page = PAGE.replace("<p>Ti.", f"<p>{line}<p>An open <svg><path>drawing ends.<p>Ti.")
+    assert reader.read([page]) == ["Fish & chips\nFirst one goes on.\nSecond <b> one.\nSee the wordreading of Ann here.\nAn open\nTi."]
