@@ -9,6 +9,8 @@ dimension keys are unique.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from starforge.operators.aggregate import (
 from starforge.plans.analytics import with_customer, with_product
 from starforge.plans.gold import Warehouse
 from starforge.plans.silver import AS_OF
+from starforge.session import run_folder
+from starforge.sources.store import TableStore
 
 
 def customer_name():
@@ -141,25 +145,25 @@ def least_active_customers(fact: DataFrame, customers: DataFrame, n: int = 3, ra
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Name, position, type, NULL count and exact distinct count per column,
-    computed in one aggregate pass."""
-    fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
-    row = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("ordinal_position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
+    """Name, position, type, NULL count and exact distinct count per column.
+
+    Each column is counted by its own narrow aggregation, so no row is
+    multiplied; pass a stored table, of which each then reads one column.
+    """
+    parts = []
+    for i, f in enumerate(df.schema.fields):
+        values = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
+        parts.append(
+            values.agg(nulls.alias("null_count"), F.count("value").alias("distinct_count")).select(
+                F.lit(f.name).alias("column_name"),
+                F.lit(i + 1).alias("ordinal_position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                "null_count",
+                "distinct_count",
+            )
         )
-        for i, f in enumerate(fields)
-    ]
-    return row.select(F.inline(F.array(*rows)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Queries over a folder of landing tables.
@@ -167,22 +171,23 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def distinct_countries_query(spark, source_dir: str) -> DataFrame:
     """Distinct customer countries, NULL first."""
-    return distinct_values(Warehouse(spark, source_dir).dim_customers, ["country"])
+    return distinct_values(Warehouse(spark, source_dir).customer_rows, ["country"])
 
 
 def product_hierarchy_query(spark, source_dir: str) -> DataFrame:
     """Distinct category, subcategory and product name of current products."""
-    return distinct_values(Warehouse(spark, source_dir).dim_products, ["category", "subcategory", "product_name"])
+    return distinct_values(Warehouse(spark, source_dir).product_rows, ["category", "subcategory", "product_name"])
 
 
 def order_date_span_query(spark, source_dir: str) -> DataFrame:
     """First and last order date and the months between them."""
-    return order_date_span(Warehouse(spark, source_dir).fact_sales)
+    lines = Warehouse(spark, source_dir).sales  # the fact has the same order dates
+    return order_date_span(lines.withColumnRenamed("sls_order_dt", "order_date"))
 
 
 def customer_age_extremes_query(spark, source_dir: str) -> DataFrame:
     """Oldest and youngest customers' birth dates and ages."""
-    return customer_age_extremes(Warehouse(spark, source_dir).dim_customers)
+    return customer_age_extremes(Warehouse(spark, source_dir).customer_rows)
 
 
 def key_metrics_query(spark, source_dir: str) -> DataFrame:
@@ -200,22 +205,22 @@ def ordering_customers_query(spark, source_dir: str) -> DataFrame:
 
 def customers_by_country_query(spark, source_dir: str) -> DataFrame:
     """Customer dimension rows per country."""
-    return magnitude(Warehouse(spark, source_dir).dim_customers, ["country"], F.count("customer_key"), "total_customers")
+    return magnitude(Warehouse(spark, source_dir).customer_rows, ["country"], F.count(F.lit(1)), "total_customers")
 
 
 def customers_by_gender_query(spark, source_dir: str) -> DataFrame:
     """Customer dimension rows per resolved gender."""
-    return magnitude(Warehouse(spark, source_dir).dim_customers, ["gender"], F.count("customer_key"), "total_customers")
+    return magnitude(Warehouse(spark, source_dir).customer_rows, ["gender"], F.count(F.lit(1)), "total_customers")
 
 
 def products_by_category_query(spark, source_dir: str) -> DataFrame:
     """Current products per category."""
-    return magnitude(Warehouse(spark, source_dir).dim_products, ["category"], F.count(F.lit(1)), "total_products")
+    return magnitude(Warehouse(spark, source_dir).product_rows, ["category"], F.count(F.lit(1)), "total_products")
 
 
 def avg_cost_by_category_query(spark, source_dir: str) -> DataFrame:
     """Truncated integer mean product cost per category."""
-    return magnitude(Warehouse(spark, source_dir).dim_products, ["category"], int_mean("cost"), "avg_cost")
+    return magnitude(Warehouse(spark, source_dir).product_rows, ["category"], int_mean("cost"), "avg_cost")
 
 
 def revenue_by_category_query(spark, source_dir: str) -> DataFrame:
@@ -267,6 +272,8 @@ def customers_with_fewest_orders_query(spark, source_dir: str) -> DataFrame:
 
 
 def fact_column_profile_query(spark, source_dir: str) -> DataFrame:
-    """Profile of the sales fact's nine columns."""
-    return column_profile(Warehouse(spark, source_dir).fact_sales)
+    """Store the sales fact of ``source_dir`` and profile its nine columns."""
+    store = TableStore(spark, run_folder(spark, "warehouse"))
+    folder, _ = store.write("gold", "fact_sales", Warehouse(spark, source_dir).fact_sales, "profile")
+    return column_profile(spark.read.parquet(folder))
 

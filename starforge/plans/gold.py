@@ -22,8 +22,8 @@ from starforge.sources.schemas import GOLD
 from starforge.sources.tables import Sources, conform
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension from cleansed CRM customers and ERP data.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Cleansed CRM customers with their ERP data, before keys are added.
 
     ERP rows join on the customer number with trailing spaces ignored; every
     match makes a row. Both lookups share one join key, so without broadcasts
@@ -33,7 +33,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     joined = enrich_many(
         customers, "cst_key", [(demographics, "cid", ["bdate", "gen"]), (locations, "cid", ["cntry"])]
     )
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -44,6 +44,11 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension: the customer rows with surrogate keys."""
+    rows = customer_rows(customers, demographics, locations)
     keyed = surrogate_keys(rows, "customer_key", ["customer_id", "birthdate", "gender", "country"])
     return conform(keyed, GOLD["dim_customers"])
 
@@ -176,6 +181,16 @@ class Warehouse:
             require_unique(self.categories, "id", "categories")
         return dim_products(self.products, self.categories)
 
+    @cached_property
+    def customer_rows(self) -> DataFrame:
+        """The customer dimension without its keys, for questions that need none: nothing is sorted or stored."""
+        return customer_rows(self.customers, self.demographics, self.locations)
+
+    @cached_property
+    def product_rows(self) -> DataFrame:
+        """The product dimension without its keys."""
+        return product_rows(current_versions(self.products, "prd_end_dt"), self.categories)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.sales, self.dim_products, self.dim_customers)
@@ -223,6 +238,7 @@ class StoredWarehouse(Warehouse):
             self.__dict__[attr] = getattr(silver_layer, table)
         for table in ("dim_customers", "dim_products", "fact_sales"):
             self.__dict__[table] = getattr(gold_layer, table)
+        self.__dict__["customer_rows"], self.__dict__["product_rows"] = self.dim_customers, self.dim_products
 
 
 def dim_customers_query(spark, source_dir: str) -> DataFrame:

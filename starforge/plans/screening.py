@@ -71,25 +71,9 @@ def sales_outliers(lines: DataFrame, k: float = 1.5) -> DataFrame:
     measure ('sales_amount' or 'quantity'), its value, the product's
     quartiles and fences.
     """
-    keyed = lines.withColumn("product_number", F.rtrim("sls_prd_key"))
-    parts = []
-    for measure, col in (("sales_amount", "sls_sales"), ("quantity", "sls_quantity")):
-        flagged = tukey_outliers(keyed, "product_number", col, k)
-        parts.append(
-            flagged.select(
-                "sls_ord_num",
-                "sls_prd_key",
-                "sls_cust_id",
-                "sls_order_dt",
-                F.lit(measure).alias("measure"),
-                F.col(col).cast("bigint").alias("value"),
-                "q1",
-                "q3",
-                "lower_fence",
-                "upper_fence",
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    keyed = lines.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity", F.rtrim("sls_prd_key").alias("product_number"))
+    flagged = tukey_outliers(keyed, "product_number", {"sales_amount": "sls_sales", "quantity": "sls_quantity"}, k)
+    return flagged.drop("sls_sales", "sls_quantity", "product_number")
 
 
 def check_column_widths_query(spark, source_dir: str) -> DataFrame:
