@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import broadcast_if_small
+from starforge.session import materialize
 
 VALID_OPS = ("I", "U", "D")
 UPSERT_OPS = ("I", "U")
@@ -82,3 +83,32 @@ def apply_changes(
     changed = broadcast_if_small(latest.select(*keys).distinct(), max_broadcast_rows)
     kept = table.join(changed, null_safe_on(table, changed, keys), "left_anti")
     return kept.unionByName(upsert_rows.select(*table.columns))
+
+
+def capture_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns extract ``earlier`` into ``later``: column ``op``, then the columns of both.
+
+    A key has changed if its rows, repeats counted, differ in any column; NULL
+    equals NULL. All rows that ``later`` has for it are returned, with op 'I'
+    if the key is new, else 'U'. A key that is gone gives one row with op 'D'
+    and NULL outside its key. One aggregation over both extracts finds the
+    changed keys; the extracts are then only filtered by them.
+    """
+    columns = earlier.columns
+    sides = earlier.withColumn("_side", F.lit(1)).unionByName(later.withColumn("_side", F.lit(-1)))
+    uneven = sides.groupBy(*columns).agg(F.sum("_side").alias("_balance")).where("_balance <> 0")
+    changed = materialize(uneven.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct())
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+
+    def holds(extract: DataFrame, name: str) -> DataFrame:
+        found = extract.select(*keys).join(broadcast_if_small(changed), same, "left_semi")
+        return found.select(*(F.col(k).alias(f"_{k}") for k in keys), F.lit(name).alias("_extract"))
+
+    both = holds(earlier, "earlier").unionByName(holds(later, "later")).groupBy(*changed.columns)
+    there = both.agg(F.bool_or(F.col("_extract") == "earlier").alias("_was"), F.bool_or(F.col("_extract") == "later").alias("_is"))
+    op = F.when(~F.col("_is"), "D").when(F.col("_was"), "U").otherwise("I")
+    ops = materialize(there.select(*changed.columns, op.alias("op")))
+    kept = later.join(broadcast_if_small(ops.where("op <> 'D'")), same).select("op", *columns)
+    types = dict(zip(columns, (f.dataType for f in earlier.schema.fields)))
+    gone = [F.col(f"_{c}").alias(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in columns]
+    return kept.unionByName(ops.where("op = 'D'").select("op", *gone))
