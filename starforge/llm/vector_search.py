@@ -7,24 +7,24 @@ others together cannot lift a vector over the k-th best score so far: those
 are essential, and only vectors in their posting lists are candidates. The
 remaining terms are probed for the candidates that can still compete.
 
-Shards of the index are searched on their own, and their answers merged.
-Queries are a stated set; they reach the executors in blocks of bounded size.
+Queries are a stated set, cut into blocks, and so is the index. Every task
+searches one block of vectors for one block of queries, shard by shard, and
+the best answers of all tasks are merged. Both blocks have a bounded size and
+reach the task through a shuffle, so neither set is ever held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOP = 5
 SCALE = 256
-SHARD_ROWS = 8192
-QUERY_BLOCK = 20_000
+SHARD_ROWS = 4096
+INDEX_BLOCK = 16_384
+QUERY_BLOCK = 16_384
 
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -86,50 +86,56 @@ def _whole(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _search_block(vectors: pa.Table, queries: pa.Table, top: int, shard_rows: int) -> pa.Table:
+    """The ``top`` best of a block of vectors for each query of a block."""
+    if not (vectors.num_rows and queries.num_rows):
+        return pa.table({name: pa.array([], type=pa.int64()) for name in ("query_id", "vec_id", "score")})
+    query_ids = queries.column("vec_id").to_numpy()
+    weights = _matrix(queries.column("vector").combine_chunks())
+    best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(query_ids)
+    for begin in range(0, vectors.num_rows, shard_rows):
+        part = vectors.slice(begin, shard_rows)
+        shard = Shard(part.column("vec_id").to_numpy(), _matrix(part.column("vector").combine_chunks()))
+        for i, (query_id, query) in enumerate(zip(query_ids, weights)):
+            scores, ids = best[i]
+            more, new = shard.search(query_id, query, top, int(scores[-1]) if len(scores) == top else None)
+            if len(new):
+                scores, ids = np.append(scores, more), np.append(ids, new)
+                order = np.lexsort((ids, -scores))[:top]
+                best[i] = scores[order], ids[order]
+    found = np.repeat(query_ids, [len(ids) for _, ids in best])
+    return pa.table({"query_id": found, "vec_id": np.concatenate([ids for _, ids in best]), "score": np.concatenate([scores for scores, _ in best])})
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``top`` vectors with the highest inner product for each query.
 
     A query's own vec_id is no match for it; ties go to the smaller vec_id; a
     query with fewer candidates has fewer rows. Components count as the floor
     of 256 times their value. Vectors that are NULL or hold a NULL or
-    non-finite component take no part, nor do those without a vec_id, missing trailing components count as
-    0, and empty tables give no rows. A repeated vec_id is matched row by row
-    and asked once.
+    non-finite component take no part, nor do those without a vec_id, missing
+    trailing components count as 0, and empty tables give no rows. A repeated
+    vec_id is matched row by row and asked once.
     """
     indexed, asked = (_whole(v.where(F.col("vec_id").isNotNull())) for v in (vectors, queries))
     asked = asked.dropDuplicates(["vec_id"])
-    blocks = -(-asked.count() // QUERY_BLOCK)
-
-    def search(block: int) -> DataFrame:
-        rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks().to_batches()
-        if not rows:
-            return vectors.sparkSession.createDataFrame([], _FOUND)
-        query_ids = rows[0].column("vec_id").to_numpy()
-        weights = _matrix(rows[0].column("vector"))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(query_ids)
-            for batch in batches:
-                for begin in range(0, batch.num_rows, SHARD_ROWS):
-                    part = batch.slice(begin, SHARD_ROWS)
-                    shard = Shard(part.column("vec_id").to_numpy(), _matrix(part.column("vector")))
-                    for i, (query_id, query) in enumerate(zip(query_ids, weights)):
-                        scores, ids = best[i]
-                        more, new = shard.search(query_id, query, top, int(scores[-1]) if len(scores) == top else None)
-                        if len(new):
-                            scores, ids = np.append(scores, more), np.append(ids, new)
-                            order = np.lexsort((ids, -scores))[:top]
-                            best[i] = scores[order], ids[order]
-            sizes = [len(ids) for _, ids in best]
-            if sum(sizes):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, sizes)), pa.array(np.concatenate([ids for _, ids in best])), pa.array(np.concatenate([s for s, _ in best]))],
-                    names=["query_id", "vec_id", "score"],
-                )
-
-        return indexed.mapInArrow(run, _FOUND)
-
-    found = reduce(DataFrame.unionByName, map(search, range(blocks))) if blocks else vectors.sparkSession.createDataFrame([], _FOUND)
+    index_blocks, query_blocks = max(1, -(-indexed.count() // INDEX_BLOCK)), max(1, -(-asked.count() // QUERY_BLOCK))
+
+    def block(of: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(of)).cast("int")
+
+    def every(of: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
+
+    shard_rows = SHARD_ROWS
+    cells = ["index_block", "query_block"]
+    left = indexed.withColumn("index_block", block(index_blocks)).withColumn("query_block", every(query_blocks)).groupBy(*cells)
+    right = asked.withColumn("query_block", block(query_blocks)).withColumn("index_block", every(index_blocks)).groupBy(*cells)
+
+    def search(some: pa.Table, questions: pa.Table) -> pa.Table:
+        return _search_block(some, questions, top, shard_rows)
+
+    found = left.cogroup(right).applyInArrow(search, _FOUND)
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 

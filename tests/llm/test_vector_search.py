@@ -4,10 +4,13 @@ import math
 
 import numpy as np
 
+from starforge.llm import vector_search
 from starforge.llm.vector_search import top_matches
 
 
-def test_equals_brute_force(spark):
+def test_equals_brute_force(spark, monkeypatch):
+    for name, size in (("SHARD_ROWS", 64), ("INDEX_BLOCK", 200), ("QUERY_BLOCK", 5)):
+        monkeypatch.setattr(vector_search, name, size)
     rng = np.random.default_rng(8)
     rows = [(i, [float(x) for x in rng.normal(0, 0.2, 12).astype("float32")], 1) for i in range(700)]
     rows += [(1000 + i, rows[50][1], 1) for i in range(8)] + [(2000, None, 1), (2050, [None] * 12, 1), (2100, [math.nan] * 12, 1), (2150, [math.inf] * 12, 1), (2200, [0.0] * 12, 1), (None, [9.0] * 12, 1)]
