@@ -88,7 +88,7 @@ def load_silver(
     ]
 
 
-def _star_builders(batch: Batch) -> dict[str, Callable[[], DataFrame]]:
+def star_builders(batch: Batch) -> dict[str, Callable[[], DataFrame]]:
     """How to build each star table from the batch's cleansed tables; the fact takes its keys from the written dimensions."""
 
     def s(t: str) -> DataFrame:
@@ -109,7 +109,7 @@ def load_gold(store: TableStore, run_id: str) -> list[LoadResult]:
     After a failure no further table is built and the previous star stays.
     """
     batch = Batch(store, run_id)
-    for table, build in _star_builders(batch).items():
+    for table, build in star_builders(batch).items():
         if batch.load("gold", table, build).status != "ok":
             break
     batch.publish()
@@ -119,20 +119,24 @@ def load_gold(store: TableStore, run_id: str) -> list[LoadResult]:
 FACT_BY_YEAR = "fact_sales_by_year"
 
 
+def by_order_year(fact: DataFrame) -> DataFrame:
+    """The sales fact with its order year, each year spread over as many tasks as its size needs."""
+    return fact.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
+
+
 def load_fact_by_year(store: TableStore, run_id: str, fact: DataFrame) -> LoadResult:
     """Store the sales fact with one folder for each order year and one for undated lines.
 
     The added column ``order_year`` names the folder, so a filter on it reads
-    that year's files alone. Years of any size are written by several tasks.
+    that year's files alone.
     """
-    dated = fact.withColumn("order_year", F.year("order_date"))
-    return store.load(run_id, "gold", FACT_BY_YEAR, lambda: dated.hint("rebalance", "order_year"), partition_by=["order_year"])
+    return store.load(run_id, "gold", FACT_BY_YEAR, lambda: by_order_year(fact), partition_by=["order_year"])
 
 
 def _run_layers(spark: SparkSession, batch: Batch, source_dir: str, as_of, loaded_at) -> list[LoadResult]:
     """Load what the batch lacks of the three layers, in order, then publish all of it."""
     done = {(r.layer, r.table_name): r for r in batch.results}
-    star = _star_builders(batch)
+    star = star_builders(batch)
     for layer, tables in LAYERS:
         for t in tables:
             if (layer, t) in done:

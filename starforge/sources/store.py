@@ -38,6 +38,9 @@ LOG_SCHEMA = (
 # What to run after a publication, by root folder and purpose.
 _followers: dict[str, dict[str, Callable[[], None]]] = {}
 
+# Version folders that this application has written and not removed.
+_written: set[str] = set()
+
 
 @dataclass
 class LoadResult:
@@ -68,6 +71,7 @@ class TableStore:
         The row count is observed during the write, so the data is read once.
         """
         version = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
+        _written.add(version)
         obs = Observation(f"{layer}.{table}.{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
@@ -138,6 +142,28 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
         return self.spark.read.parquet(version)
 
+    def tables(self) -> list[tuple[str, str]]:
+        """(layer, table) of everything that was ever published."""
+        found = self.log().where("published AND version IS NOT NULL").select("layer", "table_name").distinct()
+        return sorted(map(tuple, found.collect()))
+
+    def superseded(self) -> DataFrame:
+        """(version): folders in the log that are no table's current version, whether they still exist or not."""
+        versions = self.log().where("version IS NOT NULL")
+        current = versions.where("published").groupBy("layer", "table_name").agg(F.max_by("version", "sequence").alias("version"))
+        return versions.select("version").distinct().join(current.select("version"), "version", "left_anti")
+
+    def remove_superseded(self) -> None:
+        """Delete the superseded versions under this root that this application wrote itself.
+
+        DataFrames that still read them fail from then on.
+        """
+        current = {self.current_version(*t) for t in self.tables()}
+        for folder in [v for v in _written if v.startswith(f"{self.root}/") and v not in current]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            _written.discard(folder)
+
     def run_records(self, run_id: str) -> DataFrame:
         """Table loads recorded for one run, in the order they happened."""
         loads = self.log().where((F.col("run_id") == run_id) & (F.col("layer") != "run") & (F.col("status") != "published"))
