@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import broadcast_if_small
+from starforge.operators.joins import broadcast_if_small, match_keys
 from starforge.session import materialize
 
 VALID_OPS = ("I", "U", "D")
@@ -60,14 +60,6 @@ def unapplied(latest: DataFrame, applied: DataFrame, keys: Sequence[str], change
     return latest.join(seen, same, "left").where(newer).select(*latest.columns)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def apply_changes(
     table: DataFrame,
     latest: DataFrame,
@@ -80,8 +72,7 @@ def apply_changes(
     ``latest`` holds one last change per key; ``upsert_rows`` are the new
     rows for its I/U changes, already shaped like ``table``.
     """
-    changed = broadcast_if_small(latest.select(*keys).distinct(), max_broadcast_rows)
-    kept = table.join(changed, null_safe_on(table, changed, keys), "left_anti")
+    kept = match_keys(table, latest.select(*keys).distinct(), keys, "left_anti", max_broadcast_rows)
     return kept.unionByName(upsert_rows.select(*table.columns))
 
 

@@ -9,6 +9,7 @@ switch strategy and split skewed partitions of the large side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from starforge.functions import trailing_key
 BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Words of 64 bits in the filter that ``match_keys`` broadcasts for large key sets.
+FILTER_WORDS = 1 << 20
+
 # Estimated bytes per value by Spark SQL type name, for the size bound.
 VALUE_BYTES = {"string": 32, "bigint": 8, "double": 8, "timestamp_ntz": 8, "timestamp": 8, "int": 4, "date": 4, "boolean": 1}
 
@@ -135,6 +139,31 @@ def flag_missing(
     return joined.withColumn(flag, F.col("_hit").isNull()).drop("_join_key", "_hit")
 
 
+def match_keys(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``df`` to ``keys`` on the columns ``cols`` that both have with equal types; NULL equals NULL.
+
+    ``how`` is ``left_semi``, ``left_anti`` or ``inner``, which adds the other
+    columns of ``keys``. Made for a few keys among many rows: if the keys are
+    too many to broadcast, a bit filter of bounded size is broadcast in their
+    place, and only the rows that pass it are shuffled. The others have none
+    of the keys for certain.
+    """
+    right = keys.select(*(F.col(c).alias(f"_{c}") for c in cols), *(c for c in keys.columns if c not in cols))
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols))
+    lookup = broadcast_if_small(right, max_broadcast_rows)
+    if lookup is not right:
+        return df.join(lookup, same, how).drop(*(f"_{c}" for c in cols))
+    code = F.xxhash64(*cols)
+    word, bit = F.shiftrightunsigned(code, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)), F.pmod(code, F.lit(64)).cast("int")
+    # A shift by a column needs the SQL function, as the Python one takes numbers only.
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bits = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits")))
+    marked = df.withColumn("_word", word).withColumn("_flag", flag).join(bits, "_word", "left")
+    passes = F.coalesce(F.col("_bits").bitwiseAND(F.col("_flag")) != 0, F.lit(False))
+    found = marked.where(passes).select(*df.columns).join(right, same, how).drop(*(f"_{c}" for c in cols))
+    return found.unionByName(marked.where(~passes).select(*df.columns)) if how == "left_anti" else found
+
+
 def prefer_source(primary, fallback, unknown: str = "n/a"):
     """The primary value unless it is NULL or ``unknown``; then the fallback;
     then ``unknown``."""

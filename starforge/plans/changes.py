@@ -14,7 +14,7 @@ from starforge.operators.changes import (
     split_valid,
     unapplied,
 )
-from starforge.operators.joins import broadcast_if_small
+from starforge.operators.joins import match_keys
 from starforge.plans.gold import fact_sales
 from starforge.plans.loads import load_gold, load_silver, require_stored
 from starforge.plans.silver import LOADED_AT, cleanse, sales_repairs
@@ -84,10 +84,9 @@ def apply_sales_changes(store: TableStore, changes: DataFrame, run_id: str, load
     stamped = conform(merged.withColumn("dwh_create_date", ntz_literal(loaded_at)), SILVER["crm_sales_details"])
 
     def fact() -> DataFrame:
-        orders = broadcast_if_small(latest.select(F.col("sls_ord_num").alias("_order")).distinct())
-        lines, old = batch.read("silver", "crm_sales_details"), store.read("gold", "fact_sales")
-        changed = lines.join(orders, lines.sls_ord_num.eqNullSafe(orders["_order"]), "left_semi")
-        kept = old.join(orders, old.order_number.eqNullSafe(orders["_order"]), "left_anti")
+        orders = latest.select("sls_ord_num").distinct()
+        changed = match_keys(batch.read("silver", "crm_sales_details"), orders, ["sls_ord_num"], "left_semi")
+        kept = match_keys(store.read("gold", "fact_sales"), orders.withColumnRenamed("sls_ord_num", "order_number"), ["order_number"], "left_anti")
         return kept.unionByName(fact_sales(changed, store.read("gold", "dim_products"), store.read("gold", "dim_customers")))
 
     steps = [("silver", "crm_sales_details", lambda: stamped), ("silver", REJECTED, lambda: refused), ("silver", APPLIED, lambda: positions)]

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import match_keys
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import analytics, changes, history, screening
 from starforge.plans.gold import Warehouse
@@ -135,6 +136,31 @@ def test_outliers_match_brute_force(spark):
     assert got == expected and ("OA0", "quantity") in got
 
 
+@pytest.fixture
+def shuffle_joins(spark):
+    """Spark broadcasts nothing on its own, as with large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_few_keys_are_matched_among_many_rows(spark, shuffle_joins, max_broadcast_rows):
+    rows = [(f"o{i % 500}" if i % 7 else None, i % 3 or None, i) for i in range(3000)]
+    keys = [("o1", 1, "a"), ("o2", None, "b"), (None, 2, "c"), (None, None, "d"), ("none", 1, "e")]
+    df, few = spark.createDataFrame(rows, "k string, l int, v int"), spark.createDataFrame(keys, "k string, l int, op string")
+    ops = {k[:2]: k[2] for k in keys}
+    want = {
+        "left_semi": [r for r in rows if r[:2] in ops],
+        "left_anti": [r for r in rows if r[:2] not in ops],
+        "inner": [(*r, ops[r[:2]]) for r in rows if r[:2] in ops],
+    }
+    for how, expected in want.items():
+        found = match_keys(df, few, ["k", "l"], how, max_broadcast_rows)
+        assert sorted(map(tuple, found.collect()), key=lambda r: r[2]) == expected
+
+
 def test_quarantine_reason_order(spark):
     raw = spark.createDataFrame(
         [
