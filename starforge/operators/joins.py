@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import trailing_key
+from starforge.session import materialize
 
 # Rows up to which a narrow lookup side is broadcast, and the estimated size
 # in bytes it must also stay under.
@@ -129,14 +130,21 @@ def flag_missing(
     """Add boolean ``flag``: true when ``left_key`` matches no ``right_key``.
 
     A NULL key never matches. Right keys are deduplicated first, so the
-    join cannot multiply rows.
+    join cannot multiply rows. If they are too many to broadcast, the rows of
+    ``df`` stay where they are all the same: only their different keys are
+    shuffled to find the missing ones, which are few as a rule.
     """
     rk = trailing_key(right_key) if trailing_spaces else F.col(right_key)
     lk = trailing_key(left_key) if trailing_spaces else F.col(left_key)
     right = keys.select(rk.alias("_join_key")).where(F.col("_join_key").isNotNull()).distinct()
-    right = broadcast_if_small(right.withColumn("_hit", F.lit(True)), max_broadcast_rows)
-    joined = df.withColumn("_join_key", lk).join(right, "_join_key", "left")
-    return joined.withColumn(flag, F.col("_hit").isNull()).drop("_join_key", "_hit")
+    known = right.withColumn("_hit", F.lit(True))
+    lookup, missing = broadcast_if_small(known, max_broadcast_rows), F.col("_hit").isNull()
+    if lookup is known:
+        used = df.select(lk.alias("_join_key")).where(F.col("_join_key").isNotNull()).distinct()
+        unknown = materialize(used.join(right, "_join_key", "left_anti").withColumn("_hit", F.lit(False)))
+        lookup, missing = broadcast_if_small(unknown, max_broadcast_rows), F.col("_hit").isNotNull() | F.col("_join_key").isNull()
+    joined = df.withColumn("_join_key", lk).join(lookup, "_join_key", "left")
+    return joined.withColumn(flag, missing).drop("_join_key", "_hit")
 
 
 def match_keys(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:

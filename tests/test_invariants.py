@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import match_keys
+from starforge.operators.joins import flag_missing, match_keys
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import analytics, changes, history, screening
 from starforge.plans.gold import Warehouse
@@ -145,6 +145,14 @@ def shuffle_joins(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_missing_keys_are_flagged_without_shuffling_the_rows(spark, shuffle_joins):
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate([1, 2, 2, 3, 9, 9, None])], "k bigint, i int")
+    known = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (None,)], "id bigint")
+    flagged = flag_missing(rows, known, "k", "id", "gone", max_broadcast_rows=2)
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert [r.gone for r in flagged.orderBy("i").collect()] == [False, False, False, False, True, True, True]
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_few_keys_are_matched_among_many_rows(spark, shuffle_joins, max_broadcast_rows):
     rows = [(f"o{i % 500}" if i % 7 else None, i % 3 or None, i) for i in range(3000)]
