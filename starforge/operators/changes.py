@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import broadcast_if_small, match_keys
+from starforge.operators.joins import match_keys
 from starforge.session import materialize
 
 VALID_OPS = ("I", "U", "D")
@@ -88,18 +88,16 @@ def capture_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -
     columns = earlier.columns
     sides = earlier.withColumn("_side", F.lit(1)).unionByName(later.withColumn("_side", F.lit(-1)))
     uneven = sides.groupBy(*columns).agg(F.sum("_side").alias("_balance")).where("_balance <> 0")
-    changed = materialize(uneven.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct())
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    changed = materialize(uneven.select(*keys).distinct())
 
     def holds(extract: DataFrame, name: str) -> DataFrame:
-        found = extract.select(*keys).join(broadcast_if_small(changed), same, "left_semi")
-        return found.select(*(F.col(k).alias(f"_{k}") for k in keys), F.lit(name).alias("_extract"))
+        return match_keys(extract.select(*keys), changed, keys, "left_semi").withColumn("_extract", F.lit(name))
 
-    both = holds(earlier, "earlier").unionByName(holds(later, "later")).groupBy(*changed.columns)
+    both = holds(earlier, "earlier").unionByName(holds(later, "later")).groupBy(*keys)
     there = both.agg(F.bool_or(F.col("_extract") == "earlier").alias("_was"), F.bool_or(F.col("_extract") == "later").alias("_is"))
     op = F.when(~F.col("_is"), "D").when(F.col("_was"), "U").otherwise("I")
-    ops = materialize(there.select(*changed.columns, op.alias("op")))
-    kept = later.join(broadcast_if_small(ops.where("op <> 'D'")), same).select("op", *columns)
+    ops = materialize(there.select(*keys, op.alias("op")))
+    kept = match_keys(later, ops.where("op <> 'D'"), keys, "inner").select("op", *columns)
     types = dict(zip(columns, (f.dataType for f in earlier.schema.fields)))
-    gone = [F.col(f"_{c}").alias(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in columns]
+    gone = [F.col(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in columns]
     return kept.unionByName(ops.where("op = 'D'").select("op", *gone))
