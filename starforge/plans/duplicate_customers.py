@@ -43,26 +43,29 @@ def _pieces(name, shifts: range):
 def similar_people(people: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``representative`` whose birthdate is equal and whose names are at most two edits apart.
 
-    ``people`` has one row (birthdate, name, representative) per birth date and name.
+    ``people`` has one row (birthdate, name, representative, person) per birth date and name; ``person`` numbers them.
+    A person has many keys, so only a number stands for the person beside each
+    key; names and dates are looked up again for the pairs that met.
     """
     name = F.col("name")
     once = _without_one(name)
-    short = F.when(F.length(name) <= SHORT, F.array_distinct(F.concat(F.array(name), once, F.flatten(F.transform(once, _without_one)))))
-    long = F.length(name) > SHORT - EDITS
-    none = F.array().cast("array<string>")
-
-    def keyed(shifts: range) -> DataFrame:
-        keys = F.concat(F.coalesce(short, none), F.when(long, _pieces(name, shifts)).otherwise(none))
-        return people.select("*", F.explode(keys).alias("text")).withColumn("key", F.xxhash64("birthdate", "text")).drop("text")
-
-    left, right = keyed(range(1)).alias("l"), keyed(range(-EDITS, EDITS + 1)).alias("r")
-    similar = (
-        (F.col("l.key") == F.col("r.key"))
-        & (F.col("l.birthdate") == F.col("r.birthdate"))
-        & (F.col("l.name") < F.col("r.name"))
-        & (F.levenshtein("l.name", "r.name", EDITS) >= 0)
-    )
-    return left.join(right, similar).select(F.col("l.representative").alias("a"), F.col("r.representative").alias("b")).distinct()
+    texts = F.array_distinct(F.concat(F.array(name), once, F.flatten(F.transform(once, _without_one))))
+
+    def keyed(rows: DataFrame, texts) -> DataFrame:
+        return rows.select("birthdate", "person", F.explode(texts).alias("text")).select(F.xxhash64("birthdate", "text").alias("key"), "person")
+
+    def met(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.withColumnRenamed("person", "p").join(right.withColumnRenamed("person", "q"), "key").where("p < q").drop("key")
+
+    # Lengths differ by two at most, so both names of a pair are short or both are long.
+    short = keyed(people.where(F.length(name) <= SHORT), texts)
+    long = people.where(F.length(name) > SHORT - EDITS)
+    pieces = (keyed(long, _pieces(name, shifts)) for shifts in (range(1), range(-EDITS, EDITS + 1)))
+    pairs = met(short, short).unionByName(met(*pieces)).distinct()
+    for side, number in (("l", "p"), ("r", "q")):
+        pairs = pairs.join(people.select(F.col("person").alias(number), F.struct("birthdate", "name", "representative").alias(side)), number)
+    similar = (F.col("l.birthdate") == F.col("r.birthdate")) & (F.levenshtein("l.name", "r.name", EDITS) >= 0)
+    return pairs.where(similar).select(F.col("l.representative").alias("a"), F.col("r.representative").alias("b")).distinct()
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -76,7 +79,9 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     first, last = (F.lower(F.trim(c)) for c in ("first_name", "last_name"))
     usable = F.col("birthdate").isNotNull() & (first != "") & (last != "")
     named = materialize(customers.where(usable).select("customer_id", "birthdate", F.concat_ws(" ", first, last).alias("name")))
-    people = materialize(named.groupBy("birthdate", "name").agg(F.min("customer_id").alias("representative")))
+    people = materialize(
+        named.groupBy("birthdate", "name").agg(F.min("customer_id").alias("representative")).withColumn("person", F.monotonically_increasing_id())
+    )
     namesakes = named.join(people, ["birthdate", "name"]).select(F.col("customer_id").alias("a"), F.col("representative").alias("b"))
     groups = materialize(connected_components(namesakes.unionByName(similar_people(people))))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
