@@ -69,11 +69,12 @@ class TableStore:
         """Write ``df`` to a new version folder; return (folder, rows written).
 
         The row count is observed during the write, so the data is read once.
+        Versions are kept until their owner removes them, so they are packed tightly.
         """
         version = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
         _written.add(version)
         obs = Observation(f"{layer}.{table}.{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd")
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
         return version, int(obs.get["rows"])
 
