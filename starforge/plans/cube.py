@@ -1,16 +1,17 @@
 """Sales by year, country and category with every subtotal.
 
 A cube repeats its input for each subset of the dimensions, and exact distinct
-counts repeat it again. The lines are therefore reduced first: once per order
-and customer for the sums, and to the different orders and customers of each
-combination for the counts.
+counts repeat it again. The sums are therefore taken per combination first. For
+the counts, each order and each customer gathers the combinations it occurs in,
+and says for every subtotal once that it belongs there; these statements are
+counted before they are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.analytics import with_customer, with_product
@@ -21,12 +22,19 @@ DIMENSIONS = {"order_year": "all_years", "country": "all_countries", "category":
 MEASURES = ("total_sales", "total_quantity", "total_orders", "total_customers")
 
 
-def subtotals(rows: DataFrame, dimensions: dict[str, str], measures: dict[str, Column], every: Sequence[str]) -> DataFrame:
-    """``measures`` for all subsets of ``dimensions``, whose flags say what is summed up; those of ``every`` not given are NULL."""
-    flags = [(F.grouping(d) == 1).alias(flag) for d, flag in dimensions.items()]
-    found = rows.cube(*dimensions).agg(*flags, *(m.cast("bigint").alias(name) for name, m in measures.items()))
-    missing = [F.lit(None).cast("bigint").alias(name) for name in every if name not in measures]
-    return found.select("*", *missing).select(*dimensions, *dimensions.values(), *every)
+def count_in_subtotals(rows: DataFrame, what: str, name: str) -> DataFrame:
+    """How many different values of ``what`` there are in every subtotal that has any."""
+    held = rows.where(F.col(what).isNotNull()).groupBy(what).agg(F.collect_set(F.struct(*DIMENSIONS)).alias("held"))
+
+    def within(summed: tuple[bool, ...]):
+        def place(row):
+            values = (F.when(F.lit(not out), row[d]).alias(d) for d, out in zip(DIMENSIONS, summed))
+            return F.struct(*values, *(F.lit(out).alias(flag) for flag, out in zip(DIMENSIONS.values(), summed)))
+
+        return F.array_distinct(F.transform("held", place))
+
+    places = F.concat(*(within(summed) for summed in product((False, True), repeat=len(DIMENSIONS))))
+    return held.select(F.inline(places)).groupBy(*DIMENSIONS, *DIMENSIONS.values()).agg(F.count(F.lit(1)).alias(name))
 
 
 def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -37,20 +45,19 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     row, so they need not add up.
     """
     dated = fact.where(F.col("order_date").isNotNull())
-    keys = [F.year("order_date").alias("order_year"), "product_key", "customer_key", "order_number"]
-    sums = [F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")]
-    named = with_product(with_customer(dated.groupBy(*keys).agg(*sums), customers, ["country"]), products, ["category"])
-    orders = materialize(named.groupBy(*DIMENSIONS, "customer_key", "order_number").agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")))
-    parts = (
-        (orders.groupBy(*DIMENSIONS).agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")), {"total_sales": F.sum("sales"), "total_quantity": F.sum("quantity")}),
-        (orders.select(*DIMENSIONS, "order_number").distinct(), {"total_orders": F.count_distinct("order_number")}),
-        (orders.select(*DIMENSIONS, "customer_key").distinct(), {"total_customers": F.count_distinct("customer_key")}),
-    )
-    sums, orders_counted, customers_counted = (subtotals(rows, DIMENSIONS, measures, MEASURES) for rows, measures in parts)
-    # Each part holds the same combinations, so the one value that is not NULL is the measure.
-    together = sums.unionByName(orders_counted).unionByName(customers_counted)
-    found = together.groupBy(*DIMENSIONS, *DIMENSIONS.values()).agg(*(F.max(m).alias(m) for m in MEASURES))
-    return found.select(*DIMENSIONS, *DIMENSIONS.values(), *MEASURES)
+    sums = [F.sum(c).alias(c) for c in ("sales_amount", "quantity")]
+    named = with_product(dated.withColumn("order_year", F.year("order_date")), products, ["category"])
+    lines = named.groupBy("order_year", "category", "customer_key", "order_number").agg(*sums)
+    orders = materialize(with_customer(lines, customers, ["country"]))
+    flags = [(F.grouping(d) == 1).alias(flag) for d, flag in DIMENSIONS.items()]
+    totals = [F.sum(c).cast("bigint").alias(name) for c, name in (("sales_amount", "total_sales"), ("quantity", "total_quantity"))]
+    found = orders.groupBy(*DIMENSIONS).agg(*sums).cube(*DIMENSIONS).agg(*flags, *totals)
+    counted = [count_in_subtotals(orders, "order_number", "total_orders"), count_in_subtotals(orders, "customer_key", "total_customers")]
+    # Each part has one row for a subtotal at most, so the one value that is not NULL is the measure.
+    together = found.unionByName(counted[0], allowMissingColumns=True).unionByName(counted[1], allowMissingColumns=True)
+    best = {m: F.max(m) for m in MEASURES}
+    best |= {m: F.coalesce(best[m], F.lit(0)) for m in ("total_orders", "total_customers")}
+    return together.groupBy(*DIMENSIONS, *DIMENSIONS.values()).agg(*(c.cast("bigint").alias(m) for m, c in best.items()))
 
 
 def sales_cube_query(spark, source_dir: str) -> DataFrame:
