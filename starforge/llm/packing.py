@@ -10,13 +10,13 @@ then find their places by joining the plan on their rank within their length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,9 @@ CACHED_WORDS = 300_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLAN = "length long, first long, stop long, sequence long, offset long"
-_JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
+# Texts that are tokenized whole: with a special token, a NUL, or a space inside or at the end of a longer run of white space.
+_WHITE = r"[\x09-\x0D\x1C-\x1F\x{85}\pZ]"
+_WHOLE = rf"<\||\x00|{_WHITE} (?:{_WHITE}|\z)"
 
 
 class WordTokenizer:
@@ -38,8 +40,8 @@ class WordTokenizer:
 
     A single space between two other characters always begins a new unit of
     the byte-level tokenizer, so each space-led word is tokenized once and
-    then looked up. Texts with longer runs of white space around a space are
-    tokenized whole.
+    then looked up. New words are tokenized together as one line, which is
+    cut again where the bytes of each word end.
     """
 
     def __init__(self, path: str):
@@ -47,6 +49,10 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        # The vocabulary writes each byte of a token as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [
@@ -54,21 +60,44 @@ class WordTokenizer:
             for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
 
+    def _encode_line(self, words: list[str]) -> list[bytes]:
+        """Ids of words that begin with a space and do not end in white space."""
+        line = self._encode(["".join(words)])[0]
+        token_ends = np.cumsum(self.token_bytes[np.frombuffer(line, dtype="<u4")])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        cuts = [0, *(4 * np.searchsorted(token_ends, word_ends, side="right")).tolist()]
+        return [line[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        new = [word for word in words if word not in self.known]
+        if len(self.known) > CACHED_WORDS and new:
+            self.known.clear()
+            new = words
+        in_line, alone = [], []
+        for word in new:
+            (in_line if word[:1] == " " and not word[-1].isspace() else alone).append(word)
+        self.known.update(zip(in_line, self._encode_line(in_line)))
+        self.known.update(zip(alone, self._encode(alone)))
+
     def ids(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if "<|" in text or _JOINED_SPACES.search(text):
-            return self._encode([text])[0]
-        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
-        if words is None:
-            return self._encode([text])[0]
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+        return self.column_ids(pa.array([text]))[0]
+
+    def column_ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; NULL and empty texts have none."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        split = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\0")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(different)
+        known = [self.known[word] for word in different]
+        found = [known[at] for at in words.indices.to_numpy().tolist()]
+        bounds = split.offsets.to_numpy().tolist()
+        out = [b"".join(found[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+        rest = np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()
+        for at, ids in zip(rest, self._encode(texts.take(pa.array(rest, type=pa.int64())).to_pylist())):
+            out[at] = ids
+        return out
 
 
 def _tokenizer(path: str) -> WordTokenizer:
@@ -91,8 +120,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         tokenizer = _tokenizer(tokenizer_path)
         for batch in chunks(batches, "text"):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = tokenizer.ids(text or "") + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.column_ids(batch.column("text"))):
+                ids += end
                 total = len(ids) // 4
                 start, stop = 0, total % capacity or capacity
                 piece = 0

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starforge.llm.packing import WordTokenizer, default_tokenizer, pack, plan_sequences
@@ -19,6 +20,18 @@ def test_word_by_word_ids_equal_the_whole_texts(data_root):
         assert words.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(), repr(text)
 
 
+def test_new_words_are_tokenized_in_one_line():
+    whole, words = Tokenizer.from_file(default_tokenizer()), WordTokenizer(default_tokenizer())
+    texts = ["One two, drei\n vier", None, "", "日本 é's  12a two", "ends in a space ", "a \n b <|endoftext|> c", "One two"]
+    calls, encode = [], words._encode
+    words._encode = lambda parts: calls.append(len(parts)) or encode(parts)
+    many = " ".join(f"w{n}é," for n in range(5000))
+    found = words.column_ids(pa.array([*texts, many]))
+    for text, ids in zip([*texts, many], found, strict=True):
+        assert ids == np.array(whole.encode(text or "", add_special_tokens=False).ids, dtype="<u4").tobytes(), repr(text)
+    assert sum(calls) < 20
+
+
 def test_pieces_tile_documents_and_sequences(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(["one", "two", "drei"], k=int(3000 ** rng.random()))), 0) for i in range(300)]
