@@ -105,17 +105,15 @@ def lookup_keys(
     """Swap a natural key for the dimension's surrogate; orphans get NULL.
 
     Only the two join columns of the dimension are read, and that narrow
-    projection is broadcast when its row count is under the bound.
+    projection is broadcast when its row count is under the bound. Above it
+    each task hashes its part of the projection, so that the far more and
+    wider fact rows pass through without being sorted in memory.
     """
-    return enrich(
-        fact,
-        dim,
-        fact_key,
-        dim_key,
-        [surrogate],
-        trailing_spaces=trailing_spaces,
-        max_broadcast_rows=max_broadcast_rows,
-    )
+    narrow = dim.select(dim_key, surrogate)
+    lookup = broadcast_if_small(narrow, max_broadcast_rows)
+    if lookup is narrow:
+        lookup = narrow.hint("shuffle_hash")
+    return enrich(fact, lookup, fact_key, dim_key, [surrogate], trailing_spaces=trailing_spaces)
 
 
 def flag_missing(

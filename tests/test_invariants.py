@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import flag_missing, match_keys
+from starforge.operators.joins import flag_missing, match_keys, lookup_keys
 from starforge.operators.keys import surrogate_keys
 from starforge.plans import analytics, changes, history, screening
 from starforge.plans.gold import Warehouse
@@ -289,3 +289,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_large_key_lookups_do_not_sort_the_fact(spark):
+    fact = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 99), (5, 30)], "line int, id bigint")
+    dim = spark.createDataFrame([(100, 10), (200, 20), (300, 30), (301, 30), (400, None)], "key bigint, customer_id bigint")
+    found = lookup_keys(fact, dim, "id", "customer_id", "key", max_broadcast_rows=0)
+    assert sorted((r.line, r.key or 0) for r in found.collect()) == [(1, 100), (2, 200), (3, 0), (4, 0), (5, 300), (5, 301)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
