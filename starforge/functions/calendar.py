@@ -29,22 +29,15 @@ def parse_yyyymmdd(col) -> Column:
     NULL when the value is NULL, at most 0, not exactly eight digits, or not a
     real calendar day (``20210230``). No range test beyond that.
 
-    The parts are split with integer arithmetic and the day is checked
-    against the month's last day, which avoids formatting and parsing a
-    string per row. Every ``make_date`` argument is clamped into range, so no
-    evaluation order the optimizer picks can raise under ANSI mode.
+    The parts are split with integer arithmetic, which needs no string per
+    row. The expression is kept short because filters repeat it for every
+    use, and Java runs methods of over 8,000 bytes without compiling them.
     """
     c = as_column(col)
-    year = F.call_function("div", c, F.lit(10_000)).cast("int")
-    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
-    day = (c % 100).cast("int")
-    plausible = (c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999)) & (month >= 1) & (month <= 12)
-    safe_year = F.least(F.greatest(year, F.lit(1000)), F.lit(9999))
-    safe_month = F.least(F.greatest(month, F.lit(1)), F.lit(12))
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(safe_year, safe_month, F.lit(1))))
-    safe_day = F.least(F.greatest(day, F.lit(1)), days_in_month)
-    valid = plausible & (day >= 1) & (day <= days_in_month)
-    return F.when(valid, F.make_date(safe_year, safe_month, safe_day))
+    year, month = F.call_function("div", c, F.lit(10_000)), F.call_function("div", c, F.lit(100)) % 100
+    midnight = [F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)")]
+    day = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), (c % 100).cast("int"), *midnight)
+    return F.when(c.between(10_000_000, 99_999_999), day.cast("date"))
 
 
 def ntz_literal(value) -> Column:

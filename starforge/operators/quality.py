@@ -33,11 +33,13 @@ def out_of_range(df: DataFrame, col: str, lo=None, hi=None, flag_nulls: bool = F
 
 
 def misordered(df: DataFrame, earlier: str, laters: Sequence[str]) -> DataFrame:
-    """Rows where ``earlier`` is after any of ``laters``; NULL comparisons pass."""
-    cond = F.lit(False)
-    for later in laters:
-        cond = cond | F.coalesce(F.col(earlier) > F.col(later), F.lit(False))
-    return df.where(cond)
+    """Rows where ``earlier`` is after any of ``laters``; NULL comparisons pass.
+
+    The least of ``laters`` decides, so that each column is read once: they may
+    be long expressions, which a filter repeats for every use.
+    """
+    least = F.least(*laters) if len(laters) > 1 else F.col(laters[0])
+    return df.where(F.col(earlier) > least)
 
 
 def inconsistent_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
