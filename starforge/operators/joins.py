@@ -46,6 +46,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes:
     return F.broadcast(df) if rows <= max_rows and rows * row_bytes(df) <= max_bytes else df
 
 
+def sized_lookup(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` for broadcast if small, or else for a merge join.
+
+    Without that hint Spark goes by the size of the files. Well compressed,
+    millions of rows look small there, and every task would hold all of them.
+    """
+    lookup = broadcast_if_small(df, max_rows)
+    return df.hint("merge") if lookup is df else lookup
+
+
 def enrich(
     df: DataFrame,
     other: DataFrame,
@@ -64,7 +74,7 @@ def enrich(
     rk = trailing_key(right_key) if trailing_spaces else F.col(right_key)
     right = other.select(rk.alias("_join_key"), *cols)
     if max_broadcast_rows is not None:
-        right = broadcast_if_small(right, max_broadcast_rows)
+        right = sized_lookup(right, max_broadcast_rows)
     joined = df.withColumn("_join_key", lk).join(right, "_join_key", "left")
     return joined.drop("_join_key")
 
@@ -88,7 +98,7 @@ def enrich_many(
         rk = trailing_key(right_key) if trailing_spaces else F.col(right_key)
         right = other.select(rk.alias("_join_key"), *cols)
         if max_broadcast_rows is not None:
-            right = broadcast_if_small(right, max_broadcast_rows)
+            right = sized_lookup(right, max_broadcast_rows)
         out = out.join(right, "_join_key", "left")
     return out.drop("_join_key")
 

@@ -59,3 +59,14 @@ def test_stored_merge_is_atomic_and_idempotent(spark, data_root, scratch):
     assert once == twice
     want = changes.merge_sales_changes(changes.sales_lines(read_table(spark, folder, "crm_sales_details")), feed)
     assert len(once) == want.count()
+
+
+def test_large_lookups_are_not_broadcast_for_their_small_files(spark, scratch):
+    from starforge.operators.joins import enrich, enrich_many
+
+    spark.range(50).selectExpr("cast(id AS string) AS id", "id AS value").write.parquet(scratch)
+    lookup, rows = spark.read.parquet(scratch), spark.createDataFrame([("7",), ("70",)], "k string")
+    for limit, join in ((10, "SortMergeJoin"), (50, "BroadcastHashJoin")):
+        for joined in (enrich(rows, lookup, "k", "id", ["value"], max_broadcast_rows=limit), enrich_many(rows, "k", [(lookup, "id", ["value"])], max_broadcast_rows=limit)):
+            assert join in joined._jdf.queryExecution().executedPlan().toString()
+            assert sorted(joined.collect()) == [("7", 7), ("70", None)]
