@@ -54,6 +54,14 @@ def test_baskets_equal_brute_force(spark):
         assert abs(r.lift - n * len(held) / (r.orders_a * r.orders_b)) < 1e-12
 
 
+def test_large_baskets_are_joined_with_the_same_pairs(spark):
+    rows = [(f"O{i}", f"P{j}") for i in range(6) for j in range(i + 1)]
+    lines = spark.createDataFrame(rows + rows[:3], "order_number string, product string")
+    joined = sorted(baskets.bought_together(lines, row_products=3).collect())
+    assert joined == sorted(baskets.bought_together(lines).collect()) == sorted(baskets.bought_together(lines, row_products=0).collect())
+    assert joined[0][:5] == ("P0", "P1", 5, 6, 5) and len(joined) == 15
+
+
 def test_forecast_beats_repeating_the_last_year(spark, data_root):
     months = forecast.product_months(Warehouse(spark, os.path.join(data_root, "sf0.01")).fact_sales)
     sales = {(r.product_key, r.month): r.sales for r in months.collect()}
